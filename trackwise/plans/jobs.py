@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.sources.tables import read_store, read_table
+from trackwise.plans import ingest, merge, store
+from trackwise.session import new_work_dir
+from trackwise.sources.tables import read_delivery, read_store, read_table
 
 
 def _store(spark: SparkSession, root: str):
@@ -253,3 +255,72 @@ def approx_points_per_user_quantiles(spark: SparkSession, root: str) -> DataFram
 
 def approx_activity_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return density.approx_activity_duration_quantiles(read_table(spark, root, "activity"))
+
+
+# Raw delivery: users, files, labels and the ingest itself.
+
+def discover_users(spark: SparkSession, root: str) -> DataFrame:
+    d = read_delivery(spark, root)
+    return ingest.discover_users(d.user_folders, d.labeled_ids)
+
+
+def labeled_ids_audit(spark: SparkSession, root: str) -> DataFrame:
+    d = read_delivery(spark, root)
+    return ingest.labeled_ids_audit(d.labeled_ids, d.user_folders, d.label_lines)
+
+
+def validate_trajectory_files(spark: SparkSession, root: str) -> DataFrame:
+    files = ingest.classify_files(ingest.parse_trajectory_lines(read_table(spark, root, "trajectory_lines")))
+    return files.select("user_dir", "file_path", "n_data_lines", "status", "first_bad_line")
+
+
+def label_matches(spark: SparkSession, root: str) -> DataFrame:
+    d = read_delivery(spark, root)
+    files = ingest.classify_files(ingest.parse_trajectory_lines(d.trajectory_lines))
+    return ingest.label_matches(files, ingest.parse_label_lines(d.label_lines, d.labeled_ids))
+
+
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    files = ingest.classify_files(ingest.parse_trajectory_lines(read_table(spark, root, "trajectory_lines")))
+    return ingest.late_file_report(files)
+
+
+def ingest_activities(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_activities(ingest.plan_ingest(read_delivery(spark, root)))
+
+
+def ingest_dataset(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Ingest the delivery under ``root`` into ``target`` and return its point rows.
+
+    ``target`` defaults to a fresh folder below ``spark.checkpoint.dir``.
+    """
+    target = target or new_work_dir(spark, "ingest")
+    paths = ingest.write_ingest(spark, ingest.plan_ingest(read_delivery(spark, root)), target)
+    return ingest.read_ingested_points(spark, paths)
+
+
+# Store maintenance.
+
+def dedupe_activities(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the de-duplicated activities and their points; return the activities."""
+    s = _store(spark, root)
+    target = target or new_work_dir(spark, "dedupe")
+    kept, points = quality.dedupe_activities(s.activities, s.trackpoints)
+    kept.write.mode("overwrite").parquet(f"{target}/activity")
+    points.write.mode("overwrite").parquet(f"{target}/trackpoint")
+    return spark.read.parquet(f"{target}/activity")
+
+
+def merge_delivery_into_store(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the delivery under ``root`` into the store under ``root``; return merged activities."""
+    target = target or new_work_dir(spark, "merged-store")
+    base = read_store(spark, root)
+    paths = merge.merge_into_store(spark, base, read_delivery(spark, root), target)
+    merged = merge.read_merged(spark, base, paths)
+    return merge.merged_activity_report(merged, spark.read.parquet(paths["activity"]))
+
+
+def write_points_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    s = _store(spark, root)
+    target = target or new_work_dir(spark, "points-by-day")
+    return store.write_points_by_day(spark, usage.enrich_points(s.activities, s.trackpoints), target)
