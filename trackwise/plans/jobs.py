@@ -9,10 +9,14 @@ partitioned output, streaming) write below a fresh folder under the shared
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.plans import ingest, merge, store
+from trackwise.operators import classify
+from trackwise.plans import ingest, merge, questions, store
+from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
 from trackwise.sources.tables import read_delivery, read_store, read_table
 
@@ -324,3 +328,33 @@ def write_points_by_day(spark: SparkSession, root: str, target: str | None = Non
     s = _store(spark, root)
     target = target or new_work_dir(spark, "points-by-day")
     return store.write_points_by_day(spark, usage.enrich_points(s.activities, s.trackpoints), target)
+
+
+# Transfer, ad hoc SQL, the standard questions and mode prediction.
+
+def jdbc_table_io(spark: SparkSession, root: str, url: str | None = None,
+                  properties: dict[str, str] | None = None) -> DataFrame:
+    """Round-trip the store over JDBC; defaults to an in-process embedded Derby database."""
+    text_type = "VARCHAR(64)"
+    if url is None:
+        # Embedded in-memory Derby, visible only inside this process.  Spark
+        # binds NULL strings as CLOB for Derby, so text columns stay CLOBs.
+        url = f"jdbc:derby:memory:trackwise-{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+        text_type = "STRING"
+    return jdbc.round_trip(spark, _store(spark, root), url, properties, text_type)
+
+
+def sql_query(spark: SparkSession, root: str, query: str = sql.POINTS_PER_MODE_SQL,
+              args: dict | None = None) -> DataFrame:
+    return sql.run_sql(spark, _store(spark, root), query, args)
+
+
+def answer_all_questions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    target = target or new_work_dir(spark, "answers")
+    return questions.answer_all_questions(spark, _store(spark, root), target)
+
+
+def transport_mode_classifier(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return classify.transport_mode_classifier(s.activities, s.trackpoints)
