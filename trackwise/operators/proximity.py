@@ -37,18 +37,19 @@ def _cells(coord: str, lo_off: float, hi_off: float, size: float):
 
 
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
-                      cell_m: float = 250.0, bucket_s: int = 120) -> DataFrame:
+                      cell_m: float = 250.0, bucket_s: int = 120, flag_col: str | None = None) -> DataFrame:
     """Every unordered close pair of points of different users.
 
     ``points`` needs ``id, user_id, lat, lon, date_time`` and may carry
     ``activity_id``.  Returns ``id_a, id_b, user_a, user_b, activity_a,
     activity_b, met_at`` with ``user_a < user_b`` and ``met_at`` the later of
-    the two times.
+    the two times; with ``flag_col`` also ``<flag_col>_a`` and ``<flag_col>_b``.
     """
     if "activity_id" not in points.columns:
         points = points.withColumn("activity_id", F.lit(None).cast("long"))
+    flags = [flag_col] if flag_col else []
     x, y, z = ecef("lat", "lon")
-    base = points.select("id", "user_id", "activity_id", "lat", "lon", "date_time",
+    base = points.select("id", "user_id", "activity_id", "lat", "lon", "date_time", *flags,
                          epoch_seconds("date_time").alias("s"),
                          x.alias("x"), y.alias("y"), z.alias("z"))
     home = base.select(
@@ -73,7 +74,8 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
         F.col("p.id").alias("id_a"), F.col("q.id").alias("id_b"),
         F.col("p.user_id").alias("user_a"), F.col("q.user_id").alias("user_b"),
         F.col("p.activity_id").alias("activity_a"), F.col("q.activity_id").alias("activity_b"),
-        F.greatest(F.col("p.date_time"), F.col("q.date_time")).alias("met_at"))
+        F.greatest(F.col("p.date_time"), F.col("q.date_time")).alias("met_at"),
+        *[F.col(f"{side}.{c}").alias(f"{c}_{suffix}") for c in flags for side, suffix in (("p", "a"), ("q", "b"))])
 
 
 def owned_points(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:

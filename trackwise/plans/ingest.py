@@ -38,6 +38,10 @@ ID_CHUNKS = 1024
 # ids are unique and follow file order; a kept file has at most MAX_POINTS.
 POINT_ID_STRIDE = 4096
 
+# Columns of the point rows an ingest returns.
+INGESTED_POINT_COLUMNS = ["user_id", "file_path", "seq", "activity_id", "lat", "lon", "altitude", "date_days",
+                          "date_time", "start_date_time", "end_date_time", "transportation_mode"]
+
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -429,5 +433,4 @@ def read_ingested_points(spark: SparkSession, paths: dict[str, str]) -> DataFram
     pts = spark.read.parquet(paths["trackpoints"])
     return pts.join(acts.select(F.col("id").alias("activity_id"), "user_id", "file_path", "start_date_time",
                                 "end_date_time", "transportation_mode"), "activity_id").select(
-        "user_id", "file_path", "seq", "activity_id", "lat", "lon", "altitude", "date_days", "date_time",
-        "start_date_time", "end_date_time", "transportation_mode")
+        *INGESTED_POINT_COLUMNS)
