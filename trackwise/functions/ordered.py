@@ -21,11 +21,22 @@ from pyspark.sql import Window
 RANGE_COL = "_range"
 
 
+def range_bounds(keys: DataFrame, col: str, n_ranges: int = 256, rel_error: float = 0.001) -> list[float]:
+    """At most ``n_ranges - 1`` increasing cut points of ``col`` at approximate quantiles.
+
+    ``keys`` may be any table with the same key distribution as the data to
+    split (for example the activity table when splitting rows by activity),
+    so the quantile job does not recompute an expensive plan.
+    """
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    return sorted(set(float(b) for b in keys.approxQuantile(col, probs, rel_error) if b is not None))
+
+
 def add_range_index(df: DataFrame, order_col: str, n_ranges: int = 256,
-                    rel_error: float = 0.001) -> DataFrame:
+                    rel_error: float = 0.001, bounds: list[float] | None = None) -> DataFrame:
     """Add ``_range``: the quantile range of ``order_col`` the row falls in."""
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = sorted(set(b for b in df.approxQuantile(order_col, probs, rel_error) if b is not None))
+    if bounds is None:
+        bounds = range_bounds(df, order_col, n_ranges, rel_error)
     splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
     if len(splits) < 3:
         return df.withColumn(RANGE_COL, F.lit(0.0))
@@ -37,15 +48,16 @@ def add_range_index(df: DataFrame, order_col: str, n_ranges: int = 256,
 
 def lag_over_ranges(df: DataFrame, order_cols: list[str], value_cols: list[str],
                     partition_cols: list[str] | None = None, n_ranges: int = 256,
-                    prefix: str = "prev_") -> DataFrame:
+                    prefix: str = "prev_", bounds: list[float] | None = None) -> DataFrame:
     """Add ``prefix + v``: the previous row's ``v`` in ``order_cols`` order.
 
     Rows are ordered within ``partition_cols`` (the whole table when empty).
     Ranges are cut on the first order column, so rows sharing its value stay
-    in one range.  The first row of each partition gets NULLs.
+    in one range.  The first row of each partition gets NULLs.  ``bounds``
+    (from :func:`range_bounds`) saves a quantile pass over ``df``.
     """
     parts = list(partition_cols or [])
-    ranged = add_range_index(df, order_cols[0], n_ranges)
+    ranged = add_range_index(df, order_cols[0], n_ranges, bounds=bounds)
     w = Window.partitionBy(*parts, RANGE_COL).orderBy(*order_cols)
     inner = ranged.withColumn("_rn", F.row_number().over(w))
     for v in value_cols:
@@ -63,10 +75,11 @@ def lag_over_ranges(df: DataFrame, order_cols: list[str], value_cols: list[str],
 
 
 def ffill_over_ranges(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
-                      partition_cols: list[str] | None = None, n_ranges: int = 256) -> DataFrame:
+                      partition_cols: list[str] | None = None, n_ranges: int = 256,
+                      bounds: list[float] | None = None) -> DataFrame:
     """Add ``out_col``: the last non-NULL ``value_col`` at or before each row."""
     parts = list(partition_cols or [])
-    ranged = add_range_index(df, order_cols[0], n_ranges)
+    ranged = add_range_index(df, order_cols[0], n_ranges, bounds=bounds)
     w = (Window.partitionBy(*parts, RANGE_COL).orderBy(*order_cols)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inner = ranged.withColumn(out_col, F.last(value_col, ignorenulls=True).over(w))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from trackwise.functions.geo import haversine_km
-from trackwise.functions.ordered import ffill_over_ranges, lag_over_ranges
+from trackwise.functions.ordered import ffill_over_ranges, lag_over_ranges, range_bounds
 from trackwise.functions.timeutil import seconds_between
 
 UNKNOWN_ALTITUDE = -777
@@ -175,11 +175,12 @@ def longest_daily_distance_compat(activities: DataFrame, trackpoints: DataFrame,
     pieces = (seg.groupBy("activity_id", "piece")
               .agg(F.first("day").alias("day"), F.sum("distance_km").alias("km"))
               .join(labelled, "activity_id"))
-    linked = lag_over_ranges(pieces, ["activity_id", "piece"], ["day"], ["user_id"], n_ranges)
+    bounds = range_bounds(labelled.select("activity_id"), "activity_id", n_ranges)
+    linked = lag_over_ranges(pieces, ["activity_id", "piece"], ["day"], ["user_id"], bounds=bounds)
     starts = linked.withColumn(
         "run_start", F.when(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")),
                             F.struct("activity_id", "piece")))
-    runs = ffill_over_ranges(starts, ["activity_id", "piece"], "run_start", "run", ["user_id"], n_ranges)
+    runs = ffill_over_ranges(starts, ["activity_id", "piece"], "run_start", "run", ["user_id"], bounds=bounds)
     last_run = runs.groupBy("user_id").agg(F.max("run").alias("last_run"))
     kept = (runs.join(last_run, "user_id").filter(F.col("run") != F.col("last_run"))
             .groupBy("user_id", "run", "transportation_mode").agg(F.sum("km").alias("km")))
@@ -267,7 +268,8 @@ def top_altitude_gain_compat(activities: DataFrame, trackpoints: DataFrame, n: i
                .agg(F.sum(F.when(F.col("rise") > 0, F.col("rise")).otherwise(0)).alias("inner_feet"),
                     F.min_by("altitude", "id").alias("first_alt"),
                     F.max_by("altitude", "id").alias("last_alt")))
-    linked = lag_over_ranges(per_act, ["activity_id"], ["last_alt"], None, n_ranges)
+    bounds = range_bounds(owner.select("activity_id"), "activity_id", n_ranges)
+    linked = lag_over_ranges(per_act, ["activity_id"], ["last_alt"], None, bounds=bounds)
     boundary = F.col("first_alt") - F.col("prev_last_alt")
     per_act = linked.withColumn(
         "feet", F.col("inner_feet") + F.when(boundary > 0, boundary).otherwise(0))

@@ -106,28 +106,33 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
     ``lon``, ``altitude`` (rounded half away from zero), ``date_days`` and
     ``date_time``.
     """
-    lines = trajectory_lines.dropDuplicates(["user_dir", "file_path", "line_no"])
-    text = strip_one_cr(F.col("line"))
-    f = F.split(text, ",", -1)
-    n_fields = F.size(f)
-
-    def field(i):
-        return F.get(f, i)
-
-    numeric = [field(i).rlike(_NUMBER) for i in (0, 1, 3, 4)]
-    stamp = F.concat(field(5), F.lit(" "), field(6))
-    parsed_time = stamp.try_cast("timestamp_ntz")
-    valid = ((n_fields == 7) & numeric[0] & numeric[1] & numeric[2] & numeric[3]
-             & field(5).rlike(_DATE) & field(6).rlike(_TIME) & parsed_time.isNotNull())
-    return lines.select(
-        "user_dir", "file_path", "line_no", "received_at",
-        (F.col("line_no") > HEADER_LINES).alias("is_data"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, field(0).try_cast("double")).alias("lat"),
-        F.when(valid, field(1).try_cast("double")).alias("lon"),
-        F.when(valid, F.round(field(3).try_cast("double"), 0).cast("int")).alias("altitude"),
-        F.when(valid, field(4).try_cast("double")).alias("date_days"),
-        F.when(valid, parsed_time).alias("date_time"))
+    # One hash partitioning by file serves the de-duplication, the per-file
+    # aggregates, the per-file line window and the join to kept files, so the
+    # lines are shuffled once.  Repeated rows are exact copies, so a plain
+    # distinct (a hash aggregate) removes them.
+    lines = (trajectory_lines.select("user_dir", "file_path", "line_no", "line", "received_at")
+             .repartition("user_dir", "file_path").distinct())
+
+    # Three projections so the split and the checks are each evaluated once
+    # per line, instead of being repeated inside every typed field.
+    keys = ["user_dir", "file_path", "line_no", "received_at"]
+    split = lines.select(*keys, F.split(strip_one_cr(F.col("line")), ",", -1).alias("f"))
+    f = F.col("f")
+    checked = split.select(
+        *keys, "f",
+        ((F.size(f) == 7) & F.get(f, 0).rlike(_NUMBER) & F.get(f, 1).rlike(_NUMBER)
+         & F.get(f, 3).rlike(_NUMBER) & F.get(f, 4).rlike(_NUMBER)
+         & F.get(f, 5).rlike(_DATE) & F.get(f, 6).rlike(_TIME)).alias("shape_ok"),
+        F.concat(F.get(f, 5), F.lit(" "), F.get(f, 6)).try_cast("timestamp_ntz").alias("ts"))
+    valid = F.col("valid")
+    return (checked.withColumn("valid", F.coalesce(F.col("shape_ok") & F.col("ts").isNotNull(), F.lit(False)))
+            .select(*keys[:3], "received_at",
+                    (F.col("line_no") > HEADER_LINES).alias("is_data"), "valid",
+                    F.when(valid, F.get(f, 0).try_cast("double")).alias("lat"),
+                    F.when(valid, F.get(f, 1).try_cast("double")).alias("lon"),
+                    F.when(valid, F.round(F.get(f, 3).try_cast("double"), 0).cast("int")).alias("altitude"),
+                    F.when(valid, F.get(f, 4).try_cast("double")).alias("date_days"),
+                    F.when(valid, F.col("ts")).alias("date_time")))
 
 
 def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
@@ -408,6 +413,7 @@ def write_ingest(spark: SparkSession, plan: IngestPlan, target: str) -> dict[str
     row-group statistics prune scans by activity.
     """
     paths = {name: f"{target}/{name}" for name in ("users", "activities", "trackpoints", "quarantine")}
+    files = plan.files.persist()
     if _exists(spark, paths["users"]):
         existing = spark.read.parquet(paths["users"]).select(F.col("id").alias("user_id"))
         clash = plan.users.join(existing, "user_id", "left_semi").limit(1).count()
@@ -424,6 +430,7 @@ def write_ingest(spark: SparkSession, plan: IngestPlan, target: str) -> dict[str
      .write.mode("errorifexists").parquet(paths["trackpoints"]))
     quarantined_files(plan.files).write.mode("errorifexists").parquet(paths["quarantine"])
     acts.unpersist()
+    files.unpersist()
     return paths
 
 
