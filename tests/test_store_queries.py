@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from trackwise.operators import density, motion, proximity, quality, usage
+from trackwise.operators import density, graph, motion, proximity, quality, usage
 from trackwise.plans import jobs
 
 CASES = [
@@ -51,6 +51,8 @@ CASES = [
     (jobs.encounter_counts_per_user, proximity.ENCOUNTER_COUNTS_PER_USER_SQL),
     (jobs.daily_close_user_counts, proximity.DAILY_CLOSE_USER_COUNTS_SQL),
     (jobs.close_activity_pairs, proximity.CLOSE_ACTIVITY_PAIRS_SQL),
+    (jobs.encounter_groups, graph.ENCOUNTER_GROUPS_SQL),
+    (jobs.contact_chain_reach, graph.CONTACT_CHAIN_REACH_SQL),
 ]
 
 

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.operators.proximity import (METERS, SECONDS, close_point_pairs, close_user_pair_times,
-                                           owned_points)
+from trackwise.operators.proximity import METERS, SECONDS, close_user_pair_times
 from trackwise.session import ensure_checkpoint_dir
 
 
@@ -97,5 +96,26 @@ def contact_chain_reach(activities: DataFrame, trackpoints: DataFrame, seed: str
                                      F.col("met_at").alias("e")), seed)
 
 
-__all__ = ["connected_components", "earliest_reach", "encounter_groups", "contact_chain_reach",
-           "close_point_pairs", "owned_points"]
+
+# Plain-SQL statements (recursive) of the two graph answers for the DuckDB tests.
+def _with_pairs(body: str) -> str:
+    from trackwise.operators.proximity import CLOSE_PAIRS_CTE
+    return f"WITH RECURSIVE {CLOSE_PAIRS_CTE}, {body}"
+
+
+ENCOUNTER_GROUPS_SQL = _with_pairs("""
+e AS (SELECT DISTINCT user_a AS a, user_b AS b FROM cp UNION SELECT DISTINCT user_b, user_a FROM cp),
+r(node, reach) AS (SELECT DISTINCT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.reach),
+g AS (SELECT node, min(reach) AS group_id FROM r GROUP BY node)
+SELECT node AS user_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+""")
+
+CONTACT_CHAIN_REACH_SQL = _with_pairs("""
+enc AS (SELECT DISTINCT user_a AS u, user_b AS v, met_at AS e FROM cp
+        UNION SELECT DISTINCT user_b, user_a, met_at FROM cp),
+r(user_id, t) AS (
+  SELECT '00000', CAST(NULL AS TIMESTAMP)
+  UNION
+  SELECT enc.v, enc.e FROM r JOIN enc ON enc.u = r.user_id WHERE r.t IS NULL OR enc.e >= r.t)
+SELECT user_id, min(t) AS reached_at FROM r WHERE user_id <> '00000' GROUP BY user_id
+""")

@@ -14,9 +14,11 @@ q's home key, and is kept only when ``user(p) < user(q)``, so every unordered
 pair appears once and no de-duplication shuffle is needed.  The 3-D grid is
 exact at the poles and across the 180 degree line.
 
-A crowded key (many users at one place and time) is handled by adaptive
-execution's skew-join splitting; user-level answers first drop repeated
-positions of one user, which cannot change who met whom.
+For the store, the join runs on track points keyed by activity and users are
+attached to the (far smaller) pair table, so points are never joined to
+activities.  A crowded key (many points at one place and time) is handled by
+adaptive execution's skew-join splitting, which divides the large side of a
+skewed partition over several tasks.
 """
 
 from __future__ import annotations
@@ -37,19 +39,18 @@ def _cells(coord: str, lo_off: float, hi_off: float, size: float):
 
 
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
-                      cell_m: float = 250.0, bucket_s: int = 120, flag_col: str | None = None) -> DataFrame:
-    """Every unordered close pair of points of different users.
-
-    ``points`` needs ``id, user_id, lat, lon, date_time`` and may carry
-    ``activity_id``.  Returns ``id_a, id_b, user_a, user_b, activity_a,
-    activity_b, met_at`` with ``user_a < user_b`` and ``met_at`` the later of
-    the two times; with ``flag_col`` also ``<flag_col>_a`` and ``<flag_col>_b``.
+                      cell_m: float = 250.0, bucket_s: int = 120, owner_col: str = "user_id",
+                      flag_col: str | None = None) -> DataFrame:
+    """Every unordered close pair of points with different owners.
+
+    ``points`` needs ``id, lat, lon, date_time`` and the owner column.
+    Returns ``id_a, id_b, owner_a, owner_b, met_at`` with ``owner_a <
+    owner_b`` and ``met_at`` the later of the two times; with ``flag_col``
+    also ``<flag_col>_a`` and ``<flag_col>_b``.
     """
-    if "activity_id" not in points.columns:
-        points = points.withColumn("activity_id", F.lit(None).cast("long"))
     flags = [flag_col] if flag_col else []
     x, y, z = ecef("lat", "lon")
-    base = points.select("id", "user_id", "activity_id", "lat", "lon", "date_time", *flags,
+    base = points.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time", *flags,
                          epoch_seconds("date_time").alias("s"),
                          x.alias("x"), y.alias("y"), z.alias("z"))
     home = base.select(
@@ -67,40 +68,55 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
     p, q = probe.alias("p"), home.alias("q")
     cond = ((F.col("p.kt") == F.col("q.kt")) & (F.col("p.kx") == F.col("q.kx"))
             & (F.col("p.ky") == F.col("q.ky")) & (F.col("p.kz") == F.col("q.kz"))
-            & (F.col("p.user_id") < F.col("q.user_id"))
+            & (F.col("p.owner") < F.col("q.owner"))
             & (F.abs(F.col("p.s") - F.col("q.s")) <= seconds)
             & (haversine_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters))
     return p.join(q, cond).select(
         F.col("p.id").alias("id_a"), F.col("q.id").alias("id_b"),
-        F.col("p.user_id").alias("user_a"), F.col("q.user_id").alias("user_b"),
-        F.col("p.activity_id").alias("activity_a"), F.col("q.activity_id").alias("activity_b"),
+        F.col("p.owner").alias("owner_a"), F.col("q.owner").alias("owner_b"),
         F.greatest(F.col("p.date_time"), F.col("q.date_time")).alias("met_at"),
         *[F.col(f"{side}.{c}").alias(f"{c}_{suffix}") for c in flags for side, suffix in (("p", "a"), ("q", "b"))])
 
 
-def owned_points(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
-    """Track points with the user of their activity; unmatched points dropped."""
-    return trackpoints.select("id", "activity_id", "lat", "lon", "date_time").join(
-        activities.select(F.col("id").alias("activity_id"), "user_id"), "activity_id")
-
+def store_close_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
+                      meters: float = METERS) -> DataFrame:
+    """Close pairs of track points of different users.
 
-def _distinct_positions(points: DataFrame) -> DataFrame:
-    """One point per (user, time, position): repeats cannot change who met whom."""
-    return (points.groupBy("user_id", "date_time", "lat", "lon")
-            .agg(F.min("id").alias("id")))
+    The band join runs on the track points themselves, keyed by activity, so
+    points are not joined to their activities first; users are attached to
+    the much smaller pair table afterwards, which drops pairs of one user's
+    activities and points without a matching activity.  Returns ``id_a,
+    id_b, user_a, user_b, activity_a, activity_b, met_at`` with ``user_a <
+    user_b``.
+    """
+    pts = trackpoints.select("id", "activity_id", "lat", "lon", "date_time")
+    pairs = close_point_pairs(pts, seconds, meters, owner_col="activity_id")
+    own = activities.select(F.col("id").alias("aid"), "user_id")
+    a, b = own.alias("oa"), own.alias("ob")
+    joined = (pairs.join(a, pairs.owner_a == F.col("oa.aid")).join(b, pairs.owner_b == F.col("ob.aid"))
+              .filter(F.col("oa.user_id") != F.col("ob.user_id")))
+    swap = F.col("oa.user_id") > F.col("ob.user_id")
+    return joined.select(
+        F.when(swap, F.col("id_b")).otherwise(F.col("id_a")).alias("id_a"),
+        F.when(swap, F.col("id_a")).otherwise(F.col("id_b")).alias("id_b"),
+        F.least(F.col("oa.user_id"), F.col("ob.user_id")).alias("user_a"),
+        F.greatest(F.col("oa.user_id"), F.col("ob.user_id")).alias("user_b"),
+        F.when(swap, F.col("owner_b")).otherwise(F.col("owner_a")).alias("activity_a"),
+        F.when(swap, F.col("owner_a")).otherwise(F.col("owner_b")).alias("activity_b"),
+        "met_at")
 
 
 def close_user_pair_times(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                           meters: float = METERS) -> DataFrame:
     """``(user_a, user_b, met_at)``: distinct encounter times per user pair."""
-    pairs = close_point_pairs(_distinct_positions(owned_points(activities, trackpoints)), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     return pairs.select("user_a", "user_b", "met_at").distinct()
 
 
 def close_users(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                 meters: float = METERS) -> DataFrame:
     """Users with a point close to a point of another user."""
-    pairs = close_point_pairs(owned_points(activities, trackpoints), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     user_pairs = pairs.select("user_a", "user_b").distinct()
     return (user_pairs.select(F.col("user_a").alias("user_id"))
             .unionByName(user_pairs.select(F.col("user_b").alias("user_id"))).distinct())
@@ -116,7 +132,7 @@ def close_user_count(activities: DataFrame, trackpoints: DataFrame, seconds: int
 def close_user_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                      meters: float = METERS) -> DataFrame:
     """Unordered user pairs with close points, first meeting and pair count."""
-    pairs = close_point_pairs(owned_points(activities, trackpoints), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     return pairs.groupBy("user_a", "user_b").agg(
         F.min("met_at").alias("first_met"), F.count(F.lit(1)).alias("n_close_pairs"))
 
@@ -124,7 +140,7 @@ def close_user_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int
 def encounter_counts_per_user(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                               meters: float = METERS) -> DataFrame:
     """For each user who met anyone, the number of distinct other users met."""
-    pairs = close_point_pairs(_distinct_positions(owned_points(activities, trackpoints)), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     up = pairs.select("user_a", "user_b").distinct()
     both = (up.select(F.col("user_a").alias("user_id"))
             .unionAll(up.select(F.col("user_b").alias("user_id"))))
@@ -134,7 +150,7 @@ def encounter_counts_per_user(activities: DataFrame, trackpoints: DataFrame, sec
 def daily_close_user_counts(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                             meters: float = METERS) -> DataFrame:
     """Per date of meeting: users in a close pair and distinct user pairs."""
-    pairs = close_point_pairs(_distinct_positions(owned_points(activities, trackpoints)), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     daily = pairs.select(F.to_date("met_at").alias("day"), "user_a", "user_b").distinct()
     users = (daily.select("day", F.col("user_a").alias("u"))
              .unionByName(daily.select("day", F.col("user_b").alias("u")))
@@ -146,7 +162,7 @@ def daily_close_user_counts(activities: DataFrame, trackpoints: DataFrame, secon
 def close_activity_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                          meters: float = METERS) -> DataFrame:
     """Pairs of activities of different users sharing close points."""
-    pairs = close_point_pairs(owned_points(activities, trackpoints), seconds, meters)
+    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
     swap = F.col("activity_a") > F.col("activity_b")
     ordered = pairs.select(
         F.when(swap, F.col("activity_b")).otherwise(F.col("activity_a")).alias("activity_a"),

@@ -14,7 +14,7 @@ Ingest runs as one lazy plan:
    lowest-numbered line gives the mode of files whose bounds equal it exactly.
 4. Kept files get dense activity ids and their data lines become points.
 
-Files are small (thousands of lines) and user folders are not used as
+Kept files are small (at most a few thousand lines) and user folders are not used as
 partition keys, so a heavy user spreads over many tasks.  Activity ids are
 assigned without a global sort: files are spread over hash chunks, numbered
 inside each chunk, and offset by the running total of chunk sizes, which is a
@@ -106,12 +106,11 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
     ``lon``, ``altitude`` (rounded half away from zero), ``date_days`` and
     ``date_time``.
     """
-    # One hash partitioning by file serves the de-duplication, the per-file
-    # aggregates, the per-file line window and the join to kept files, so the
-    # lines are shuffled once.  Repeated rows are exact copies, so a plain
-    # distinct (a hash aggregate) removes them.
-    lines = (trajectory_lines.select("user_dir", "file_path", "line_no", "line", "received_at")
-             .repartition("user_dir", "file_path").distinct())
+    # Repeated rows are exact copies, so a plain distinct removes them.  Its
+    # map-side partial aggregation collapses copies before the shuffle, and
+    # the shuffle is keyed by the whole row, so a file delivered many times
+    # is neither sent whole to one task nor shuffled once per copy.
+    lines = trajectory_lines.select("user_dir", "file_path", "line_no", "line", "received_at").distinct()
 
     # Three projections so the split and the checks are each evaluated once
     # per line, instead of being repeated inside every typed field.

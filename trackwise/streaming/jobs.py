@@ -164,9 +164,10 @@ class CloseEncountersStream(LandingJob):
         old = (read_output(batch.spark, batch.out, "points", self.POINT_DDL, before_batch=batch.batch_id)
                .join(days, "day", "left_semi").drop("batch_id"))
         both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-        pairs = close_point_pairs(both, self.seconds, self.meters, flag_col="is_new")
+        pairs = close_point_pairs(both, self.seconds, self.meters, owner_col="user_id", flag_col="is_new")
         found = (pairs.filter(F.col("is_new_a") | F.col("is_new_b"))
-                 .groupBy("user_a", "user_b").agg(F.min("met_at").alias("first_met")))
+                 .groupBy(F.col("owner_a").alias("user_a"), F.col("owner_b").alias("user_b"))
+                 .agg(F.min("met_at").alias("first_met")))
         write_batch(found, batch.out, "pairs", batch.batch_id)
         new.unpersist()
 
