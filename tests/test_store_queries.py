@@ -59,3 +59,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (motion.longest_daily_distance_compat, motion.LONGEST_DAILY_DISTANCE_COMPAT_SQL),
+    (motion.top_altitude_gain_compat, motion.TOP_ALTITUDE_GAIN_COMPAT_SQL),
+], ids=["longest_daily_distance_compat", "top_altitude_gain_compat"])
+def test_cross_activity_sequences_split_into_ranges(spark, sf001, fn, sql):
+    from trackwise.sources.tables import read_store
+    s = read_store(spark, sf001)
+    assert_same(fn(s.activities, s.trackpoints, n_ranges=8, min_rows_per_range=1), sf001, sql)

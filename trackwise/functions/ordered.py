@@ -21,13 +21,20 @@ from pyspark.sql import Window
 RANGE_COL = "_range"
 
 
-def range_bounds(keys: DataFrame, col: str, n_ranges: int = 256, rel_error: float = 0.001) -> list[float]:
+def range_bounds(keys: DataFrame, col: str, n_ranges: int = 256, rel_error: float = 0.001,
+                 min_rows_per_range: int = 100_000) -> list[float]:
     """At most ``n_ranges - 1`` increasing cut points of ``col`` at approximate quantiles.
 
     ``keys`` may be any table with the same key distribution as the data to
     split (for example the activity table when splitting rows by activity),
-    so the quantile job does not recompute an expensive plan.
+    so the quantile job does not recompute an expensive plan.  Fewer ranges
+    are used when ``keys`` is small, so no range holds fewer than about
+    ``min_rows_per_range`` keys.
     """
+    n_keys = keys.count()
+    n_ranges = max(1, min(n_ranges, n_keys // max(1, min_rows_per_range)))
+    if n_ranges == 1:
+        return []
     probs = [i / n_ranges for i in range(1, n_ranges)]
     return sorted(set(float(b) for b in keys.approxQuantile(col, probs, rel_error) if b is not None))
 
@@ -36,10 +43,10 @@ def add_range_index(df: DataFrame, order_col: str, n_ranges: int = 256,
                     rel_error: float = 0.001, bounds: list[float] | None = None) -> DataFrame:
     """Add ``_range``: the quantile range of ``order_col`` the row falls in."""
     if bounds is None:
-        bounds = range_bounds(df, order_col, n_ranges, rel_error)
-    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
-    if len(splits) < 3:
+        bounds = range_bounds(df, order_col, n_ranges, rel_error, min_rows_per_range=1)
+    if not bounds:
         return df.withColumn(RANGE_COL, F.lit(0.0))
+    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
     tmp = "_range_key"
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=RANGE_COL, handleInvalid="keep") \
         .transform(df.withColumn(tmp, F.col(order_col).cast("double")))

@@ -20,6 +20,7 @@ from pyspark.sql import Window
 from trackwise.functions.geo import haversine_km
 from trackwise.functions.ordered import ffill_over_ranges, lag_over_ranges, range_bounds
 from trackwise.functions.timeutil import seconds_between
+from trackwise.session import ensure_checkpoint_dir
 
 UNKNOWN_ALTITUDE = -777
 FEET_TO_METERS = 0.3048
@@ -151,7 +152,7 @@ SELECT user_id, transportation_mode, sum(km) AS distance_km, count(*) AS n_days,
 
 
 def longest_daily_distance_compat(activities: DataFrame, trackpoints: DataFrame,
-                                  n_ranges: int = 256) -> DataFrame:
+                                  n_ranges: int = 256, min_rows_per_range: int = 100_000) -> DataFrame:
     """Longest daily distance with days taken as runs of equal dates.
 
     Each user's segments are read in (activity_id, id) order across
@@ -172,10 +173,16 @@ def longest_daily_distance_compat(activities: DataFrame, trackpoints: DataFrame,
            .withColumn("new_piece", F.when(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")), 1)
                        .otherwise(0))
            .withColumn("piece", F.sum("new_piece").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    # One row per (activity, run of a date): far smaller than the points.  It
+    # feeds several stitching steps, so it is checkpointed once to the shared
+    # folder instead of being recomputed from the points by each of them.
+    ensure_checkpoint_dir(activities.sparkSession)
     pieces = (seg.groupBy("activity_id", "piece")
               .agg(F.first("day").alias("day"), F.sum("distance_km").alias("km"))
-              .join(labelled, "activity_id"))
-    bounds = range_bounds(labelled.select("activity_id"), "activity_id", n_ranges)
+              .join(labelled, "activity_id")
+              .checkpoint())
+    bounds = range_bounds(labelled.select("activity_id"), "activity_id", n_ranges,
+                          min_rows_per_range=min_rows_per_range)
     linked = lag_over_ranges(pieces, ["activity_id", "piece"], ["day"], ["user_id"], bounds=bounds)
     starts = linked.withColumn(
         "run_start", F.when(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")),
@@ -252,7 +259,7 @@ GROUP BY user_id ORDER BY meters_gained DESC, user_id LIMIT 15
 
 
 def top_altitude_gain_compat(activities: DataFrame, trackpoints: DataFrame, n: int = 15,
-                             n_ranges: int = 256) -> DataFrame:
+                             n_ranges: int = 256, min_rows_per_range: int = 100_000) -> DataFrame:
     """Altitude ranking whose previous point runs across activities and users.
 
     Known-altitude points of matching activities form one sequence ordered by
@@ -268,7 +275,10 @@ def top_altitude_gain_compat(activities: DataFrame, trackpoints: DataFrame, n: i
                .agg(F.sum(F.when(F.col("rise") > 0, F.col("rise")).otherwise(0)).alias("inner_feet"),
                     F.min_by("altitude", "id").alias("first_alt"),
                     F.max_by("altitude", "id").alias("last_alt")))
-    bounds = range_bounds(owner.select("activity_id"), "activity_id", n_ranges)
+    ensure_checkpoint_dir(activities.sparkSession)
+    per_act = per_act.checkpoint()
+    bounds = range_bounds(owner.select("activity_id"), "activity_id", n_ranges,
+                          min_rows_per_range=min_rows_per_range)
     linked = lag_over_ranges(per_act, ["activity_id"], ["last_alt"], None, bounds=bounds)
     boundary = F.col("first_alt") - F.col("prev_last_alt")
     per_act = linked.withColumn(
