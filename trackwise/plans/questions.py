@@ -2,9 +2,9 @@
 
 Every answer is written to its own Parquet folder under a target folder, so
 each is kept whatever its size, and the run returns all answers as JSON rows
-``(question, answer)`` read back from those folders.  Track points with their
-activity owner are computed once, checkpointed, and shared by the questions
-that read points.
+``(question, answer)`` read back from those folders.  The store tables are
+read straight from Parquet by each question; only the columns a question needs
+are scanned.
 """
 
 from __future__ import annotations
@@ -49,9 +49,7 @@ def answers(store: Store) -> dict[str, DataFrame]:
 def answer_all_questions(spark: SparkSession, store: Store, target: str) -> DataFrame:
     """Write every answer under ``target/<question>`` and return them as JSON rows."""
     ensure_checkpoint_dir(spark)
-    points = store.trackpoints.checkpoint()
-    shared = Store(store.users, store.activities, points)
-    for name, df in answers(shared).items():
+    for name, df in answers(store).items():
         df.write.mode("overwrite").parquet(f"{target}/{name}")
     parts = []
     for name in QUESTIONS:

@@ -177,26 +177,51 @@ class CloseEncountersStream(LandingJob):
 
 
 class HourlyArrivalsStream(LandingJob):
-    """Files, lines and late kept files per hour of arrival."""
+    """Files, lines and late kept files per hour of arrival.
+
+    Each batch adds its counts per hour.  An hour is closed once the latest
+    arrival seen is more than ``allowed_lateness_s`` past its end; its totals
+    are then written once to the ``closed`` table, which consumers can read
+    as final.  The full answer sums every batch, closed or not.
+    """
 
     name = "hourly_arrivals_stream"
+    DELTA_DDL = "hour timestamp_ntz, n_files long, n_lines long, n_late long, max_received timestamp_ntz"
 
-    def __init__(self, late_seconds: int = LATE_SECONDS):
+    def __init__(self, late_seconds: int = LATE_SECONDS, allowed_lateness_s: int = 3600):
         self.late_seconds = late_seconds
+        self.allowed_lateness_s = allowed_lateness_s
+
+    def _close_hours(self, batch: Batch) -> None:
+        deltas = read_output(batch.spark, batch.out, "hourly", self.DELTA_DDL)
+        deltas = deltas.filter(F.col("batch_id") <= batch.batch_id)
+        mark = deltas.agg(F.max("max_received")).first()[0]
+        if mark is None:
+            return
+        closed_before = read_output(batch.spark, batch.out, "closed", "hour timestamp_ntz",
+                                    before_batch=batch.batch_id).select("hour")
+        ends = F.col("hour") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {self.allowed_lateness_s} SECOND")
+        totals = (deltas.groupBy("hour")
+                  .agg(*[F.sum(c).cast("long").alias(c) for c in ("n_files", "n_lines", "n_late")])
+                  .filter(ends <= F.lit(mark))
+                  .join(closed_before, "hour", "left_anti"))
+        write_batch(totals, batch.out, "closed", batch.batch_id)
 
     def process(self, batch: Batch) -> None:
         lines = batch.parsed.groupBy("user_dir", "file_path").agg(F.count(F.lit(1)).alias("n_lines"))
         late = ((F.col("status") == "kept")
                 & (seconds_between("last_point_time", "received_at") > self.late_seconds))
         files = batch.files.join(lines, ["user_dir", "file_path"], "left").select(
-            F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"),
+            F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"), "received_at",
             F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(late, F.lit(False)).alias("late"))
         delta = files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"),
-                                          F.count_if("late").alias("n_late"))
+                                          F.count_if("late").alias("n_late"),
+                                          F.max("received_at").alias("max_received"))
         write_batch(delta, batch.out, "hourly", batch.batch_id)
+        self._close_hours(batch)
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
-        deltas = read_output(spark, out, "hourly", "hour timestamp_ntz, n_files long, n_lines long, n_late long")
+        deltas = read_output(spark, out, "hourly", self.DELTA_DDL)
         return deltas.groupBy("hour").agg(*[F.sum(c).cast("long").alias(c) for c in ("n_files", "n_lines", "n_late")])
 
 
