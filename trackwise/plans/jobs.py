@@ -358,3 +358,11 @@ def answer_all_questions(spark: SparkSession, root: str, target: str | None = No
 def transport_mode_classifier(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return classify.transport_mode_classifier(s.activities, s.trackpoints)
+
+
+def ingest_folder_tree(spark: SparkSession, dataset_root: str, target: str | None = None) -> DataFrame:
+    """Ingest a raw delivery folder tree (``labeled_ids.txt`` and ``Data/``) into ``target``."""
+    from trackwise.sources.files import read_delivery_tree
+    target = target or new_work_dir(spark, "ingest")
+    paths = ingest.write_ingest(spark, ingest.plan_ingest(read_delivery_tree(spark, dataset_root)), target)
+    return ingest.read_ingested_points(spark, paths)
