@@ -1,6 +1,6 @@
 """Data-quality checks and repairs on the store.
 
-Key and reference rules, duplicate registrations, recording gaps, clock jumps
+Primary-key, not-null and foreign-key rules, duplicate registrations, recording gaps, clock jumps
 and overlapping activities.  Sequence checks reuse the per-activity window of
 ``motion.point_steps``; the overlap check is an interval join bucketed by
 calendar day so a user with very many activities is not compared all-to-all.
