@@ -156,7 +156,8 @@ class CloseEncountersStream(LandingJob):
                .agg(F.min(F.xxhash64("user_dir", "file_path", "line_no")).alias("id"))
                .withColumn("day", F.to_date("date_time"))).persist()
         batch_path = f"{batch.out}/points/batch_id={batch.batch_id}"
-        new.write.mode("overwrite").partitionBy("day").parquet(batch_path)
+        # One file per day of the batch keeps later batches' day lookups cheap.
+        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(batch_path)
         # Earlier points can only meet this batch's points on the same or an
         # adjacent day; the day filter prunes the stored day partitions.
         days = new.select(F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
