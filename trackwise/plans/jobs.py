@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.operators import classify
+from trackwise.operators import classify, stays
 from trackwise.plans import ingest, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
@@ -366,3 +366,15 @@ def ingest_folder_tree(spark: SparkSession, dataset_root: str, target: str | Non
     target = target or new_work_dir(spark, "ingest")
     paths = ingest.write_ingest(spark, ingest.plan_ingest(read_delivery_tree(spark, dataset_root)), target)
     return ingest.read_ingested_points(spark, paths)
+
+
+# Stops and implausible speeds.
+
+def stay_points(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return stays.stay_points(s.activities, s.trackpoints)
+
+
+def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return stays.speed_outliers(s.activities, s.trackpoints)
