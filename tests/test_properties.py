@@ -56,6 +56,14 @@ def test_close_pairs_match_brute_force(spark):
     assert (400, 401) in got and (400, 402) not in got
 
 
+def test_close_pairs_with_salted_hot_keys(spark):
+    rows = _points(9, 300)
+    df = spark.createDataFrame(rows, "id long, user_id string, lat double, lon double, date_time timestamp_ntz")
+    plain = {(r.id_a, r.id_b) for r in close_point_pairs(df).collect()}
+    salted = {(r.id_a, r.id_b) for r in close_point_pairs(df, hot_key_rows=3).collect()}
+    assert salted == plain and plain
+
+
 def test_close_pairs_bounds_inclusive(spark):
     # Along a meridian 0.0004 degrees is 44.5 m and 0.0005 degrees is 55.6 m.
     rows = [(1, "a", 10.0, 20.0, T0), (2, "b", 10.0004, 20.0, T0 + dt.timedelta(seconds=30)),

@@ -16,9 +16,9 @@ exact at the poles and across the 180 degree line.
 
 For the store, the join runs on track points keyed by activity and users are
 attached to the (far smaller) pair table, so points are never joined to
-activities.  A crowded key (many points at one place and time) is handled by
-adaptive execution's skew-join splitting, which divides the large side of a
-skewed partition over several tasks.
+activities.  A crowded key (many points at one place and time) is split into
+salted sub-keys (see ``_salted``), and adaptive execution's skew-join
+splitting divides any remaining oversized partition over several tasks.
 """
 
 from __future__ import annotations
@@ -38,9 +38,42 @@ def _cells(coord: str, lo_off: float, hi_off: float, size: float):
                       F.floor((F.col(coord) + hi_off) / size).cast("long"))
 
 
+HOT_KEY_ROWS = 1_000_000
+BROADCAST_HOT_KEYS = 200_000
+_KEYS = ["kt", "kx", "ky", "kz"]
+
+
+def _salted(home: DataFrame, probe: DataFrame, hot_key_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Split crowded keys over several tasks.
+
+    A key whose home side holds more than ``hot_key_rows`` rows gets
+    ``ceil(rows / hot_key_rows)`` salt values: its home rows are spread over
+    them by a hash of the point id and its probe rows are copied to each, so
+    no (key, salt) group holds more than about ``hot_key_rows`` home rows.
+    Other keys keep salt 0.  The hot-key table has at most
+    ``rows / hot_key_rows`` entries; it is broadcast only when its counted
+    size is small, and joined normally otherwise.
+    """
+    hot = (home.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n"))
+           .filter(F.col("n") > hot_key_rows)
+           .select(*_KEYS, F.ceil(F.col("n") / hot_key_rows).cast("int").alias("n_salt")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return home.withColumn("salt", F.lit(0)), probe.withColumn("salt", F.lit(0))
+    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_HOT_KEYS else hot
+    home = (home.join(hot_side, _KEYS, "left")
+            .withColumn("salt", F.when(F.col("n_salt").isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.xxhash64("id"), F.col("n_salt")).cast("int")))
+            .drop("n_salt"))
+    probe = (probe.join(hot_side, _KEYS, "left")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salt") - 1, F.lit(0)))))
+             .drop("n_salt"))
+    return home, probe
+
+
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
                       cell_m: float = 250.0, bucket_s: int = 120, owner_col: str = "user_id",
-                      flag_col: str | None = None) -> DataFrame:
+                      flag_col: str | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every unordered close pair of points with different owners.
 
     ``points`` needs ``id, lat, lon, date_time`` and the owner column.
@@ -65,9 +98,11 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
              .withColumn("kx", F.explode(_cells("x", slack, slack, cell_m)))
              .withColumn("ky", F.explode(_cells("y", slack, slack, cell_m)))
              .withColumn("kz", F.explode(_cells("z", slack, slack, cell_m))))
+    home, probe = _salted(home, probe, hot_key_rows)
     p, q = probe.alias("p"), home.alias("q")
     cond = ((F.col("p.kt") == F.col("q.kt")) & (F.col("p.kx") == F.col("q.kx"))
             & (F.col("p.ky") == F.col("q.ky")) & (F.col("p.kz") == F.col("q.kz"))
+            & (F.col("p.salt") == F.col("q.salt"))
             & (F.col("p.owner") < F.col("q.owner"))
             & (F.abs(F.col("p.s") - F.col("q.s")) <= seconds)
             & (haversine_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters))
