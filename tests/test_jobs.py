@@ -96,6 +96,18 @@ def test_distinct_user_estimates_within_bounds(spark):
     assert all(got[k] == 1 for k, v in exact.items() if v == 1)
 
 
+def test_cell_estimates_within_bounds(spark):
+    root = _root("sf0.1")
+    exact = _exact(root, "SELECT CAST(floor(t.lat * 100) AS INTEGER), CAST(floor(t.lon * 100) AS INTEGER), "
+                         "count(*), count(DISTINCT a.user_id) FROM trackpoint t JOIN activity a "
+                         "ON a.id = t.activity_id GROUP BY 1, 2")
+    got = {(r.lat_cell, r.lon_cell): r.n_users_approx for r in jobs.approx_distinct_users_per_cell(spark, root).collect()}
+    assert set(got) == {k[:2] for k in exact}
+    errs = [abs(got[k[:2]] - v) / v for k, v in exact.items()]
+    assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+    assert all(got[k[:2]] <= k[2] for k in exact)
+
+
 def test_quantile_estimates_within_rank_bounds(spark):
     root = _root("sf0.1")
     counts = sorted(_exact(root, "SELECT a.user_id, count(*) FROM trackpoint t JOIN activity a "

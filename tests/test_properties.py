@@ -152,3 +152,13 @@ def test_earliest_reach_matches_event_replay(spark):
     want = {u: t for u, t in reached.items() if u != "u0"}
     got = earliest_reach(spark.createDataFrame(enc, "u string, v string, e timestamp_ntz"), "u0")
     assert {r.user_id: r.reached_at for r in got.collect()} == want
+
+
+def test_hybrid_distinct_sketch_and_exact_paths(spark):
+    from trackwise.operators.density import hybrid_distinct
+    rows = [("one", "u0")] * 5 + [("small", f"u{i % 7}") for i in range(40)]
+    rows += [("big", f"u{i}") for i in range(5000)] + [("big", f"u{i}") for i in range(2500)]
+    df = spark.createDataFrame(rows, "g string, user_id string")
+    got = {r.g: r.n for r in hybrid_distinct(df, ["g"], "user_id", "n", exact_below=100).collect()}
+    assert got["one"] == 1 and got["small"] == 7
+    assert abs(got["big"] - 5000) / 5000 <= 0.05
