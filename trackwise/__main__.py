@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown query {args.query!r}")
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, f"trackwise-{args.query}", conf)
-    fn(spark, args.root).write.mode("overwrite").parquet(args.output)
+    fn(spark, args.root).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 
 

@@ -310,8 +310,8 @@ def dedupe_activities(spark: SparkSession, root: str, target: str | None = None)
     s = _store(spark, root)
     target = target or new_work_dir(spark, "dedupe")
     kept, points = quality.dedupe_activities(s.activities, s.trackpoints)
-    kept.write.mode("overwrite").parquet(f"{target}/activity")
-    points.write.mode("overwrite").parquet(f"{target}/trackpoint")
+    kept.write.mode("errorifexists").parquet(f"{target}/activity")
+    points.write.mode("errorifexists").parquet(f"{target}/trackpoint")
     return spark.read.parquet(f"{target}/activity")
 
 

@@ -50,7 +50,7 @@ def answer_all_questions(spark: SparkSession, store: Store, target: str) -> Data
     """Write every answer under ``target/<question>`` and return them as JSON rows."""
     ensure_checkpoint_dir(spark)
     for name, df in answers(store).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.mode("errorifexists").parquet(f"{target}/{name}")
     parts = []
     for name in QUESTIONS:
         back = spark.read.parquet(f"{target}/{name}")

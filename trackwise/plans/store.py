@@ -10,7 +10,7 @@ def write_points_by_day(spark: SparkSession, points: DataFrame, target: str,
                         files_per_day_hint: int | None = None) -> DataFrame:
     """Write points into ``target/day=YYYY-MM-DD/`` folders; report each day read back.
 
-    The folder is replaced on every run.  Rows are spread over tasks by
+    The folder is replaced on every run, as asked of this job.  Rows are spread over tasks by
     (day, activity) so one busy day does not land in a single task, and each
     file holds its rows sorted by activity and id, so reading a day back by id
     keeps every activity's point order and row-group statistics prune by

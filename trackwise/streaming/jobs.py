@@ -18,7 +18,7 @@ from trackwise.operators.proximity import METERS, SECONDS, close_point_pairs
 from trackwise.plans.ingest import (INGESTED_POINT_COLUMNS, POINT_ID_STRIDE, assign_ids, discover_users, file_points,
                                     kept_activities, parse_label_lines, quarantined_files)
 from trackwise.sources.tables import read_delivery
-from trackwise.streaming.landing import Batch, LandingJob, read_output, run_landing_job, write_batch
+from trackwise.streaming.landing import Batch, LandingJob, _exists, read_output, run_landing_job
 
 GAP_SECONDS = 300
 LATE_SECONDS = 86_400
@@ -55,20 +55,19 @@ class IngestStream(LandingJob):
         offset = marks.agg(F.max("max_id")).first()[0] or 0
         acts = assign_ids(kept_activities(batch.files, self.labels), offset).persist()
         points = file_points(batch.parsed, acts)
-        write_batch(acts.select(F.col("activity_id").alias("id"), F.col("user_dir").alias("user_id"), "file_path",
+        batch.write(acts.select(F.col("activity_id").alias("id"), F.col("user_dir").alias("user_id"), "file_path",
                                 "start_date_time", "end_date_time", F.col("n_points").cast("long"),
-                                "transportation_mode"), batch.out, "activities", batch.batch_id)
-        write_batch(points.select((F.col("activity_id") * POINT_ID_STRIDE + F.col("seq")).alias("id"), "activity_id",
-                                  "lat", "lon", "altitude", "date_days", "date_time", "seq"),
-                    batch.out, "trackpoints", batch.batch_id)
-        write_batch(quarantined_files(batch.files), batch.out, "quarantine", batch.batch_id)
-        write_batch(acts.agg(F.coalesce(F.max("activity_id"), F.lit(offset)).cast("long").alias("max_id")),
-                    batch.out, "id_mark", batch.batch_id)
+                                "transportation_mode"), "activities")
+        batch.write(points.select((F.col("activity_id") * POINT_ID_STRIDE + F.col("seq")).alias("id"), "activity_id",
+                                  "lat", "lon", "altitude", "date_days", "date_time", "seq"), "trackpoints")
+        batch.write(quarantined_files(batch.files), "quarantine")
+        batch.write(acts.agg(F.coalesce(F.max("activity_id"), F.lit(offset)).cast("long").alias("max_id")),
+                    "id_mark")
         acts.unpersist()
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
-        acts = read_output(spark, out, "activities", self.ACT_DDL).drop("batch_id")
-        pts = read_output(spark, out, "trackpoints", self.POINT_DDL).drop("batch_id", "id")
+        acts = read_output(spark, out, "activities", self.ACT_DDL).drop("batch_id", "attempt")
+        pts = read_output(spark, out, "trackpoints", self.POINT_DDL).drop("batch_id", "attempt", "id")
         return pts.join(acts.withColumnRenamed("id", "activity_id"), "activity_id").select(*INGESTED_POINT_COLUMNS)
 
 
@@ -85,7 +84,7 @@ class InvalidActivitiesStream(LandingJob):
         gappy = (steps.filter(seconds_between("prev_time", "date_time") > self.gap_seconds)
                  .select("user_dir", "file_path").distinct())
         delta = gappy.groupBy(F.col("user_dir").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
-        write_batch(delta, batch.out, "user_counts", batch.batch_id)
+        batch.write(delta, "user_counts")
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
         deltas = read_output(spark, out, "user_counts", "user_id string, n long")
@@ -107,7 +106,7 @@ class DailyDistanceStream(LandingJob):
                .join(modes, ["user_dir", "file_path"]))
         delta = seg.groupBy(F.col("user_dir").alias("user_id"), F.to_date("date_time").alias("day"),
                             "transportation_mode").agg(F.sum("km").alias("km"), F.count(F.lit(1)).alias("n"))
-        write_batch(delta, batch.out, "daily", batch.batch_id)
+        batch.write(delta, "daily")
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
         deltas = read_output(spark, out, "daily",
@@ -132,7 +131,7 @@ class LastPositionStream(LandingJob):
             F.col("user_dir").alias("user_id"),
             F.struct((-epoch_seconds("date_time")).alias("neg_t"), F.col("file_path"),
                      (-F.col("line_no")).alias("neg_line"), "date_time", "lat", "lon", "altitude").alias("k"))
-        write_batch(self._best(pts), batch.out, "candidates", batch.batch_id)
+        batch.write(self._best(pts), "candidates")
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
         ddl = ("user_id string, k struct<neg_t: long, file_path: string, neg_line: int, "
@@ -155,21 +154,20 @@ class CloseEncountersStream(LandingJob):
                .groupBy(F.col("user_dir").alias("user_id"), "date_time", "lat", "lon")
                .agg(F.min(F.xxhash64("user_dir", "file_path", "line_no")).alias("id"))
                .withColumn("day", F.to_date("date_time"))).persist()
-        batch_path = f"{batch.out}/points/batch_id={batch.batch_id}"
         # One file per day of the batch keeps later batches' day lookups cheap.
-        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(batch_path)
+        new.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(batch.path("points"))
         # Earlier points can only meet this batch's points on the same or an
         # adjacent day; the day filter prunes the stored day partitions.
         days = new.select(F.explode(F.array(F.date_sub("day", 1), F.col("day"), F.date_add("day", 1)))
                           .alias("day")).distinct()
         old = (read_output(batch.spark, batch.out, "points", self.POINT_DDL, before_batch=batch.batch_id)
-               .join(days, "day", "left_semi").drop("batch_id"))
+               .join(days, "day", "left_semi").drop("batch_id", "attempt"))
         both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
         pairs = close_point_pairs(both, self.seconds, self.meters, owner_col="user_id", flag_col="is_new")
         found = (pairs.filter(F.col("is_new_a") | F.col("is_new_b"))
                  .groupBy(F.col("owner_a").alias("user_a"), F.col("owner_b").alias("user_b"))
                  .agg(F.min("met_at").alias("first_met")))
-        write_batch(found, batch.out, "pairs", batch.batch_id)
+        batch.write(found, "pairs")
         new.unpersist()
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
@@ -194,8 +192,8 @@ class HourlyArrivalsStream(LandingJob):
         self.allowed_lateness_s = allowed_lateness_s
 
     def _close_hours(self, batch: Batch) -> None:
-        deltas = read_output(batch.spark, batch.out, "hourly", self.DELTA_DDL)
-        deltas = deltas.filter(F.col("batch_id") <= batch.batch_id)
+        deltas = read_output(batch.spark, batch.out, "hourly", self.DELTA_DDL,
+                             before_batch=batch.batch_id + 1, current=(batch.batch_id, batch.attempt))
         mark = deltas.agg(F.max("max_received")).first()[0]
         if mark is None:
             return
@@ -206,7 +204,7 @@ class HourlyArrivalsStream(LandingJob):
                   .agg(*[F.sum(c).cast("long").alias(c) for c in ("n_files", "n_lines", "n_late")])
                   .filter(ends <= F.lit(mark))
                   .join(closed_before, "hour", "left_anti"))
-        write_batch(totals, batch.out, "closed", batch.batch_id)
+        batch.write(totals, "closed")
 
     def process(self, batch: Batch) -> None:
         lines = batch.parsed.groupBy("user_dir", "file_path").agg(F.count(F.lit(1)).alias("n_lines"))
@@ -218,7 +216,7 @@ class HourlyArrivalsStream(LandingJob):
         delta = files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"),
                                           F.count_if("late").alias("n_late"),
                                           F.max("received_at").alias("max_received"))
-        write_batch(delta, batch.out, "hourly", batch.batch_id)
+        batch.write(delta, "hourly")
         self._close_hours(batch)
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
@@ -235,7 +233,8 @@ def ingest_trajectory_stream(spark: SparkSession, landing: str, delivery_root: s
                              max_files_per_trigger: int = 1) -> DataFrame:
     """Ingest landed files into ``out``; labels and folders come from ``delivery_root``."""
     d = read_delivery(spark, delivery_root)
-    discover_users(d.user_folders, d.labeled_ids).write.mode("overwrite").parquet(f"{out}/users")
+    if not _exists(spark, f"{out}/users"):
+        discover_users(d.user_folders, d.labeled_ids).write.mode("errorifexists").parquet(f"{out}/users")
     job = IngestStream(_labels(spark, delivery_root))
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)

@@ -8,17 +8,21 @@ and hands each micro-batch to a :class:`LandingJob` through ``foreachBatch``:
   same status the batch ingest gives it (kept, skipped or quarantined);
 * files already recorded in the job's registry by an earlier batch are
   dropped, so a file delivered again adds nothing;
-* the job writes its outputs for the batch into ``<table>/batch_id=<n>``
-  folders, and the registry records the batch's files last.
-
-The streaming checkpoint replays an unfinished batch with the same input, and
-every write of a batch replaces that batch's folder, so a stop at any moment
-followed by a restart gives the same final tables.  Results are read from the
-output tables, which only ever grow by one folder per batch.
+* the job writes its outputs for the batch into
+  ``<table>/batch_id=<n>/attempt=<id>`` folders, the registry records the
+  batch's files, and a marker in ``_commits`` records the attempt last.
+
+Readers only see committed attempts, taking the smallest attempt of a batch
+when a replay committed twice (replays see the same input, so attempts are
+equal).  The streaming checkpoint replays an unfinished batch with the same
+input, so a stop at any moment followed by a restart gives the same final
+tables, and nothing written earlier is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +43,13 @@ def table_path(out: str, table: str) -> str:
     return f"{out}/{table}"
 
 
-def write_batch(df: DataFrame, out: str, table: str, batch_id: int) -> None:
-    """Replace this batch's folder of ``table`` with ``df``."""
-    df.write.mode("overwrite").parquet(f"{table_path(out, table)}/batch_id={batch_id}")
+def attempt_path(out: str, table: str, batch_id: int, attempt: str) -> str:
+    return f"{table_path(out, table)}/batch_id={batch_id}/attempt={attempt}"
+
+
+def write_batch(df: DataFrame, out: str, table: str, batch_id: int, attempt: str) -> None:
+    """Write ``df`` as this attempt's part of ``table`` (never over existing files)."""
+    df.write.mode("errorifexists").parquet(attempt_path(out, table, batch_id, attempt))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -50,14 +58,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_output(spark: SparkSession, out: str, table: str, ddl: str,
-                before_batch: int | None = None) -> DataFrame:
-    """All batches of an output table (or those before ``before_batch``)."""
+def committed(spark: SparkSession, out: str) -> DataFrame:
+    """``(batch_id, attempt)``: the attempt whose output counts for each batch."""
+    path = table_path(out, "_commits")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "batch_id long, attempt string")
+    marks = spark.read.schema("done boolean, batch_id long, attempt string").parquet(path)
+    return marks.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def read_output(spark: SparkSession, out: str, table: str, ddl: str, before_batch: int | None = None,
+                current: tuple[int, str] | None = None) -> DataFrame:
+    """Committed batches of an output table, plus the ``current`` (batch, attempt).
+
+    With ``before_batch`` only batches before it are read.
+    """
+    schema = ddl + ", batch_id long, attempt string"
     path = table_path(out, table)
     if not _exists(spark, path):
-        return spark.createDataFrame([], ddl + ", batch_id long")
-    df = spark.read.schema(ddl + ", batch_id long").parquet(path)
-    return df if before_batch is None else df.filter(F.col("batch_id") < before_batch)
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
+    if before_batch is not None:
+        df = df.filter(F.col("batch_id") < before_batch)
+    keep = committed(spark, out)
+    if current is not None:
+        keep = keep.filter(F.col("batch_id") != current[0]).unionByName(
+            spark.createDataFrame([current], "batch_id long, attempt string"))
+    return df.join(keep, ["batch_id", "attempt"], "left_semi")
 
 
 REGISTRY_DDL = "user_dir string, file_path string, status string"
@@ -69,10 +96,17 @@ class Batch:
 
     spark: SparkSession
     batch_id: int
+    attempt: str
     out: str
     parsed: DataFrame       # de-duplicated, parsed lines of the batch's new files
     files: DataFrame        # the batch's new files with their status
 
+    def write(self, df: DataFrame, table: str) -> None:
+        write_batch(df, self.out, table, self.batch_id, self.attempt)
+
+    def path(self, table: str) -> str:
+        return attempt_path(self.out, table, self.batch_id, self.attempt)
+
 
 class LandingJob:
     """A job over landing files; subclasses write per-batch outputs and read results."""
@@ -99,8 +133,11 @@ class _Processor:
         files = files_all.join(seen.select("user_dir", "file_path"), ["user_dir", "file_path"], "left_anti") \
             .persist()
         parsed = parsed_all.join(files.select("user_dir", "file_path"), ["user_dir", "file_path"], "left_semi")
-        self.job.process(Batch(spark, batch_id, self.out, parsed, files))
-        write_batch(files.select("user_dir", "file_path", "status"), self.out, "registry", batch_id)
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        batch = Batch(spark, batch_id, attempt, self.out, parsed, files)
+        self.job.process(batch)
+        batch.write(files.select("user_dir", "file_path", "status"), "registry")
+        batch.write(spark.createDataFrame([(True,)], "done boolean"), "_commits")
         files.unpersist()
         lines.unpersist()
 
