@@ -47,9 +47,13 @@ def attempt_path(out: str, table: str, batch_id: int, attempt: str) -> str:
     return f"{table_path(out, table)}/batch_id={batch_id}/attempt={attempt}"
 
 
-def write_batch(df: DataFrame, out: str, table: str, batch_id: int, attempt: str) -> None:
+def write_batch(df: DataFrame, out: str, table: str, batch_id: int, attempt: str,
+                partition_by: list[str] | None = None) -> None:
     """Write ``df`` as this attempt's part of ``table`` (never over existing files)."""
-    df.write.mode("errorifexists").parquet(attempt_path(out, table, batch_id, attempt))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(attempt_path(out, table, batch_id, attempt))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,16 +72,19 @@ def committed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, out: str, table: str, ddl: str, before_batch: int | None = None,
-                current: tuple[int, str] | None = None) -> DataFrame:
+                current: tuple[int, str] | None = None, where=None) -> DataFrame:
     """Committed batches of an output table, plus the ``current`` (batch, attempt).
 
-    With ``before_batch`` only batches before it are read.
+    With ``before_batch`` only batches before it are read; ``where`` is a
+    filter applied at the scan (on partition columns it prunes folders).
     """
     schema = ddl + ", batch_id long, attempt string"
     path = table_path(out, table)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(path)
+    if where is not None:
+        df = df.filter(where)
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
     keep = committed(spark, out)
@@ -87,7 +94,14 @@ def read_output(spark: SparkSession, out: str, table: str, ddl: str, before_batc
     return df.join(keep, ["batch_id", "attempt"], "left_semi")
 
 
-REGISTRY_DDL = "user_dir string, file_path string, status string"
+REGISTRY_DDL = "user_dir string, file_path string, status string, bucket int"
+# The registry is partitioned by a hash bucket of the file key, so a batch
+# reads only the buckets its files fall in.
+REGISTRY_BUCKETS = 256
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("user_dir", "file_path"), F.lit(REGISTRY_BUCKETS)).cast("int")
 
 
 @dataclass
@@ -128,17 +142,21 @@ class _Processor:
         spark = batch_df.sparkSession
         lines = batch_df.persist()
         parsed_all = parse_trajectory_lines(lines)
-        files_all = classify_files(parsed_all)
-        seen = read_output(spark, self.out, "registry", REGISTRY_DDL, before_batch=batch_id)
-        files = files_all.join(seen.select("user_dir", "file_path"), ["user_dir", "file_path"], "left_anti") \
-            .persist()
+        files_all = classify_files(parsed_all).withColumn("bucket", _bucket()).persist()
+        buckets = [r.bucket for r in files_all.select("bucket").distinct().collect()]
+        seen = read_output(spark, self.out, "registry", REGISTRY_DDL, before_batch=batch_id,
+                           where=F.col("bucket").isin(buckets))
+        files = files_all.join(seen.select("user_dir", "file_path", "bucket"),
+                               ["user_dir", "file_path", "bucket"], "left_anti").drop("bucket").persist()
         parsed = parsed_all.join(files.select("user_dir", "file_path"), ["user_dir", "file_path"], "left_semi")
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         batch = Batch(spark, batch_id, attempt, self.out, parsed, files)
         self.job.process(batch)
-        batch.write(files.select("user_dir", "file_path", "status"), "registry")
+        write_batch(files.select("user_dir", "file_path", "status", _bucket().alias("bucket")), self.out,
+                    "registry", batch_id, attempt, partition_by=["bucket"])
         batch.write(spark.createDataFrame([(True,)], "done boolean"), "_commits")
         files.unpersist()
+        files_all.unpersist()
         lines.unpersist()
 
 
