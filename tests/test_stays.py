@@ -62,3 +62,26 @@ def test_stay_on_hand_made_track(spark):
 
 def test_speed_outliers_match_sql(spark, sf001):
     assert_same(jobs.speed_outliers(spark, sf001), sf001, stays.SPEED_OUTLIERS_SQL)
+
+
+def test_mode_speed_profile_ranks(spark):
+    import os
+    import duckdb
+    from tests.conftest import data_dir
+    root = os.path.join(data_dir(), "sf0.1")
+    con = duckdb.connect()
+    for t in ("activity", "trackpoint"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    speeds = {}
+    sql = stays.SPEED_OUTLIERS_SQL.split("WHERE s.step_seconds > 0")[0] + "WHERE s.step_seconds > 0"
+    for mode, kmh in con.execute(f"SELECT lower(transportation_mode), speed_kmh FROM ({sql})").fetchall():
+        speeds.setdefault(mode, []).append(kmh)
+    got = {r.transportation_mode: r for r in jobs.mode_speed_profile(spark, root).collect()}
+    assert set(got) == set(speeds)
+    for mode, values in speeds.items():
+        values.sort()
+        n = len(values)
+        assert got[mode].n_segments == n
+        for q, v in ((0.5, got[mode].p50_kmh), (0.9, got[mode].p90_kmh)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-9 * max(1.0, abs(x))]
+            assert ranks and min(abs(r - q * n) for r in ranks) <= max(1.0, 0.01 * n) + 1

@@ -97,3 +97,23 @@ WHERE s.step_seconds > 0
   AND s.distance_km / s.step_seconds * 3600.0 >
       CASE WHEN lower(a.transportation_mode) = 'airplane' THEN 1200.0 ELSE 300.0 END
 """
+
+
+def mode_speed_profile(activities: DataFrame, trackpoints: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per lower-cased mode: segments with a forward step, and their median and p90 speed.
+
+    Speeds are km/h of steps with a positive duration; NULL modes form their
+    own group.  Percentiles are approximate (rank error about 1/``accuracy``)
+    with fixed-size state per mode.
+    """
+    steps = (point_steps(trackpoints.select("id", "activity_id", "lat", "lon", "date_time"))
+             .filter(F.col("step_seconds") > 0)
+             .select("activity_id", (F.col("distance_km") / F.col("step_seconds") * 3600.0).alias("kmh")))
+    owner = activities.select(F.col("id").alias("activity_id"),
+                              F.lower("transportation_mode").alias("transportation_mode"))
+    return (steps.join(owner, "activity_id")
+            .groupBy("transportation_mode")
+            .agg(F.count(F.lit(1)).alias("n_segments"),
+                 F.percentile_approx("kmh", [0.5, 0.9], accuracy).alias("q"))
+            .select("transportation_mode", "n_segments", F.col("q")[0].alias("p50_kmh"),
+                    F.col("q")[1].alias("p90_kmh")))

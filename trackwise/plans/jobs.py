@@ -378,3 +378,8 @@ def stay_points(spark: SparkSession, root: str) -> DataFrame:
 def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return stays.speed_outliers(s.activities, s.trackpoints)
+
+
+def mode_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return stays.mode_speed_profile(s.activities, s.trackpoints)
