@@ -45,3 +45,20 @@ def test_delivery_jobs_match_sql(spark, job, sql, folder):
     if "activity_id" in df.columns:
         df = df.drop("activity_id")
     assert_same(df, root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_quarantine_holds_bad_files_with_reason(spark, folder):
+    from tests.compare import duck_rows
+    root = os.path.join(data_dir(), folder)
+    target = tempfile.mkdtemp(prefix="ingest-test-") + "/out"
+    jobs.ingest_dataset(spark, root, target).count()
+    got = sorted((r.user_dir, r.file_path, r.reason, r.first_bad_line)
+                 for r in spark.read.parquet(f"{target}/quarantine").collect())
+    _, rows = duck_rows(root, ingest.VALIDATE_TRAJECTORY_FILES_SQL)
+    want = sorted((u, f, s, b) for u, f, _, s, b in rows if s in ("no_points", "bad_line"))
+    assert got == want
+    if folder == "sf0.1":
+        assert got
+    users = spark.read.parquet(f"{target}/users")
+    assert users.count() == spark.read.parquet(f"{root}/user_folders.parquet").count()
