@@ -15,32 +15,45 @@ from trackwise.operators.proximity import METERS, SECONDS, close_user_pair_times
 from trackwise.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``(node, component)`` where component is the smallest node reachable.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for every node with an edge; label is the smallest node reachable.
 
-    ``edges`` has columns ``a, b`` (undirected).  Min-label propagation: each
-    round every node takes the smallest label among itself and its
-    neighbours, until no label changes.
+    ``edges`` has two columns, the ends of undirected edges.  Each round points
+    first the larger and then the smaller neighbours of every node at the
+    smallest one, which turns any component into a star around its smallest
+    node after a number of rounds that grows with the logarithm of its size.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-           .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-           .distinct().checkpoint())
-    labels = und.select(F.col("src").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        n_changed = updated.filter(F.col("changed")).count()
-        labels = updated.select("node", "label")
-        if n_changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = edges.columns
+    links = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("label")).distinct().checkpoint())
+    before = None
+    while before != (now := _state(links)):
+        before = now
+        both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        larger = (_with_smallest(both).where("label > node")
+                  .select(F.col("label").alias("node"), F.least("node", "smallest").alias("label")).distinct())
+        down = _with_smallest(larger)
+        links = (down.where("label != smallest").select(F.col("label").alias("node"), F.col("smallest").alias("label"))
+                 .unionByName(down.select("node", F.col("smallest").alias("label"))).distinct().checkpoint())
+    roots = links.select(F.col("label").alias("node"), "label").distinct()
+    return links.unionByName(roots)
+
+
+def _state(links: DataFrame) -> tuple:
+    """A row count and checksum that stay the same once no link changes."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first())
+
+
+def _with_smallest(links: DataFrame) -> DataFrame:
+    """``links`` with the smallest label of each node.
+
+    The derived key makes both sides of the join shuffle, so adaptive
+    execution can split a node with very many links.
+    """
+    smallest = links.groupBy("node").agg(F.min("label").alias("smallest"))
+    return (links.withColumn("key", F.struct("node"))
+            .join(smallest.select(F.struct("node").alias("key"), "smallest"), "key").drop("key"))
 
 
 def encounter_groups(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
