@@ -22,16 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from trackwise.llm.sampling import bounded_sample
+from trackwise.llm.sampling import SEED, bounded_sample
 from trackwise.llm.text_arrays import slices, span_hasher, text_bytes, words
 
-TRAINING_DOCUMENTS = 3_000  # about so many toxic and as many clean documents are learned from
+TRAINING_DOCUMENTS = 2_000  # about so many toxic and as many clean documents are learned from
 THRESHOLD = 0.3
 SPAN_PROBABILITY = 0.5
 FEATURES = 1 << 20
 STEM_BYTES = (5, 7)
 CHAIN = 32  # tokens of a chain; a text is a row of chains
 LEAST_ODDS, LEAST_DOCUMENTS = 20, 3
+EPOCHS = 4
 RESULT_FIELDS = [StructField("score", DoubleType()), StructField("predicted", IntegerType()),
                  StructField("toxic_spans", ArrayType(ArrayType(IntegerType())))]
 
@@ -91,8 +92,10 @@ def token_probabilities(model: ToxicityModel, features: np.ndarray, first: np.nd
     if not n:
         return np.zeros(0)
     evidence = np.full(n * CHAIN, -30.0)
-    evidence[place] = model.weights[features].sum(axis=0) + model.bias
-    return marginals(evidence.reshape(n, CHAIN).T, model.moves).T.ravel()[place]
+    evidence[place] = sum(model.weights[kind] for kind in features) + model.bias
+    evidence = evidence.reshape(n, CHAIN)
+    parts = [marginals(evidence[i:i + 16384].T, model.moves).T for i in range(0, n, 16384)]
+    return np.concatenate(parts).ravel()[place]
 
 
 def document_features(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -105,61 +108,81 @@ def document_features(toxic: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(counts)), np.log1p(total), most, np.sqrt(total / np.maximum(counts, 1))], axis=1)
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
-    """Learn from labelled texts; each clean one stands for ``clean_weight`` clean documents."""
-    toxic = np.asarray(toxic, bool)
-    data, offsets = text_bytes(pa.array(texts, pa.large_string()))
-    start, end, first = words(data, offsets)
-    features = token_features(data, start, end)
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
+def _training_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all tokens, and the index of each text's first token; works through the texts in slices."""
+    found, counts = [np.zeros((1 + len(STEM_BYTES), 0), np.int32)], [np.zeros(1, np.int64)]
+    for part in slices([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})]):
+        data, offsets = text_bytes(part.column("text"))
+        start, end, first = words(data, offsets)
+        found.append(token_features(data, start, end).astype(np.int32))
+        counts.append(np.diff(first))
+    return np.concatenate(found, axis=1), np.cumsum(np.concatenate(counts))
+
 
-    # The smallest word hash is nearly always the same in near copies.
-    least = np.zeros(len(texts), np.int64)
+def _token_labels(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """1 for tokens of toxic texts with a feature that is far more frequent there than in clean ones."""
+    text = np.repeat(np.arange(len(toxic)), np.diff(first))
+    # The smallest word number is nearly always the same in near copies; of those, one text counts.
+    least = np.zeros(len(toxic), np.int64)
     some = np.diff(first) > 0
     if some.any():
-        least[some] = np.minimum.reduceat(features[0] * 1009 % 1000003, first[:-1][some])
-    size = np.diff(first) // 50
-    once = np.zeros(len(texts), bool)
-    once[np.unique(np.stack([least, size, toxic]), axis=1, return_index=True)[1]] = True
-
-    odds = np.zeros(features.shape)
-    for kind, found in enumerate(features):
+        least[some] = np.minimum.reduceat(features[0].astype(np.int64) * 1009 % 1000003, first[:-1][some])
+    once = np.zeros(len(toxic), bool)
+    once[np.unique(np.stack([least, np.diff(first) // 50, toxic]), axis=1, return_index=True)[1]] = True
+    odds = np.zeros(len(text), np.float32)
+    for found in features:
         seen = np.unique(text[once[text]] * FEATURES + found[once[text]])
         of_text, feature = seen // FEATURES, seen % FEATURES
         bad = np.bincount(feature[toxic[of_text]], minlength=FEATURES)
         good = np.bincount(feature[~toxic[of_text]], minlength=FEATURES)
         ratio = ((bad + 0.5) / (good + 0.5)) * ((once & ~toxic).sum() + 1) / ((once & toxic).sum() + 1)
-        odds[kind] = np.where(bad >= LEAST_DOCUMENTS, ratio, 0)[found]
-    label = (toxic[text] & (odds.max(axis=0, initial=0) >= LEAST_ODDS)).astype(float)
+        odds = np.maximum(odds, np.where(bad >= LEAST_DOCUMENTS, ratio, 0)[found])
+    return toxic[text] & (odds >= LEAST_ODDS)
+
 
-    model = ToxicityModel(np.zeros(FEATURES), -5.0, np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
+def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0) -> ToxicityModel:
+    """Learn from labelled texts; each clean one stands for ``clean_weight`` clean documents."""
+    toxic = np.asarray(toxic, bool)
+    features, first = _training_tokens(texts)
+    label = _token_labels(features, first, toxic)
+    model = ToxicityModel(np.zeros(FEATURES + 1), -5.0, np.zeros((2, 2)), np.array([-3.0, 0, 0, 0]))
     place, n = _chains(first)
-    if n and label.any():
-        truth = np.zeros(n * CHAIN)
+    if label.any():
+        # The last feature fills up chains; its weight keeps them clean.
+        tokens = np.full((len(features), n * CHAIN), FEATURES, np.int32)
+        tokens[:, place] = features
+        tokens = tokens.reshape(-1, n, CHAIN)
+        truth = np.zeros(n * CHAIN, np.int8)
         truth[place] = label
-        chains = truth.reshape(n, CHAIN).T.astype(int)
-        follows = np.bincount((chains[:-1] * 2 + chains[1:]).ravel(), minlength=4).reshape(2, 2)
-        squares, bias_square, moves_square = np.full(FEATURES, 1e-8), 1e-8, np.full((2, 2), 1e-8)
-        for _ in range(30):
-            evidence = np.full(n * CHAIN, -30.0)
-            evidence[place] = model.weights[features].sum(axis=0) + model.bias
-            probability, pairs = marginals(evidence.reshape(n, CHAIN).T, model.moves, pairs=True)
-            wrong = label - probability.T.ravel()[place]
-            slope = sum(np.bincount(f, wrong, FEATURES) for f in features) - 0.01 * model.weights
-            squares += slope ** 2
-            model.weights += slope / np.sqrt(squares)
-            bias_square += wrong.sum() ** 2
-            model.bias += 0.5 * wrong.sum() / np.sqrt(bias_square)
-            change = follows - pairs - 0.1 * model.moves
-            moves_square += change ** 2
-            model.moves += 0.3 * change / np.sqrt(moves_square)
+        truth = truth.reshape(n, CHAIN)
+        model.weights[-1] = -30
+        squares, others = np.full(FEATURES + 1, 1e-8), np.full(5, 1e-8)
+        random = np.random.default_rng(SEED)
+        for _ in range(EPOCHS):
+            for at in np.array_split(random.permutation(n), -(-n // 1024)):
+                own, states = tokens[:, at], truth[at].T
+                evidence = model.weights[own].sum(axis=0).T + model.bias
+                probability, pairs = marginals(evidence, model.moves, pairs=True)
+                wrong = np.where(own[0].T < FEATURES, states - probability, 0)
+                touched, where = np.unique(own, return_inverse=True)
+                slope = np.bincount(where.ravel(), np.broadcast_to(wrong.T, own.shape).ravel()) - 0.01 * model.weights[touched]
+                slope[touched == FEATURES] = 0
+                squares[touched] += slope ** 2
+                model.weights[touched] += 0.5 * slope / np.sqrt(squares[touched])
+                follows = np.bincount((states[:-1] * 2 + states[1:]).ravel(), minlength=4)
+                change = np.append(follows - pairs.ravel() - 0.1 * model.moves.ravel(), wrong.sum())
+                others += change ** 2
+                change *= 0.3 / np.sqrt(others)
+                model.moves += change[:4].reshape(2, 2)
+                model.bias += change[4]
 
     x = document_features(token_probabilities(model, features, first), first)
     weight = np.where(toxic, 1.0, clean_weight)
-    for _ in range(25):  # Newton steps
+    for _ in range(60):  # Newton steps of bounded length
         p = 1 / (1 + np.exp(-np.clip(x @ model.document, -30, 30)))
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(x.shape[1])
-        model.document = model.document + np.linalg.solve(curve, x.T @ (weight * (toxic - p)) - model.document)
+        step = np.linalg.solve(curve, x.T @ (weight * (toxic - p)) - model.document)
+        model.document = model.document + step / max(1.0, np.abs(step).max())
     return model
 
 
