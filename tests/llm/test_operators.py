@@ -95,13 +95,13 @@ def test_near_copies(docs, rows):
     assert sum(r.kept for r in got) == len(want)
 
 
-def test_near_copies_outside_the_largest_component(spark):
-    """Two groups that share a bucket are both found, whichever text comes first there."""
-    registers = np.arange(64, dtype=np.uint32)
+def test_each_component_is_linked_once():
+    """A text similar to many others of one component, and to one of another, gets two links."""
     import pyarrow as pa
-    block = pa.table({"id": [1, 2, 3], "component": [1, 1, 3], "probe": [False, False, True],
-                      "sketch": [registers.tobytes(), (registers + 100).tobytes(), registers.tobytes()]})
-    assert near_dedup._compare_block(block).to_pylist() == [{"a": 3, "b": 1}]
+    runs = lambda *n: np.array(n, np.uint32).tobytes()
+    block = pa.table({"id": [1, 2, 3, 4, 5], "component": [1, 1, 3, 4, 5], "probe": [False, False, True, False, False],
+                      "runs": [runs(*range(10)), runs(*range(9)), runs(*range(10)), runs(*range(1, 10)), runs(*range(5, 20))]})
+    assert near_dedup._link_block(block, 0.8).to_pylist() == [{"a": 3, "b": 1}, {"a": 3, "b": 4}]
 
 
 def test_sketches_estimate_similarity():

@@ -14,11 +14,14 @@ pair there without listing all pairs:
 
 1. Every text is compared with the first one of its bucket.  A large group of
    near copies so becomes one component with as many pairs as it has members.
-2. In buckets whose texts are still in several components, the texts outside
-   the bucket's largest component are compared with all others, block by block.
-
-Pairs that look similar by their sketches are verified on the texts: they are
-linked if they share at least 0.8 of their different runs (Jaccard).
+2. In buckets whose texts are still in several components, each text outside
+   the bucket's largest component is compared with all others, block by block.
+   It is linked once to every other component in which it has a similar text,
+   so a crowd of similar texts adds no crowd of links.
+
+Both passes verify on the texts themselves: two are linked if they share at
+least 0.8 of their different runs (Jaccard).  The first pass spares itself
+pairs whose sketches already show that they don't.
 """
 
 from __future__ import annotations
@@ -111,18 +114,33 @@ def _look_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(same >= LEAST_EQUAL))
 
 
-def _compare_block(block: pa.Table) -> pa.Table:
-    """Similar-looking pairs of a block between its probes and all its texts, in different components."""
+def _run_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        runs, _ = text_shingles(batch.column("text"))
+        cuts = np.searchsorted(runs >> np.uint64(44), np.arange(1, batch.num_rows))
+        own = [(r >> np.uint64(12)).astype(np.uint32).tobytes() for r in np.split(runs, cuts)]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(own, pa.binary())], ["id", "runs"])
+
+
+def _link_block(block: pa.Table, least: float) -> pa.Table:
+    """Links between a block's probes and its other components: one per probe and component it is similar to."""
     ids, component = (block.column(c).to_numpy() for c in ("id", "component"))
-    probe = block.column("probe").to_numpy(zero_copy_only=False)
-    registers = _matrix(block.column("sketch"))
-    a, b = [], []
-    for i in np.flatnonzero(probe):
-        near = ((registers == registers[i]).sum(axis=1) >= LEAST_EQUAL) & (component != component[i])
+    runs = block.column("runs").to_pylist()
+    size = np.array([len(r) // 4 for r in runs])
+    number = np.unique(np.frombuffer(b"".join(runs), np.uint32), return_inverse=True)[1]
+    begin = np.cumsum(size) - size
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    own = np.zeros(number.max() + 1, bool)
+    for i in np.flatnonzero(block.column("probe").to_numpy()):
+        mine = number[begin[i]:begin[i] + size[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[number], begin, dtype=np.int64)
+        own[mine] = False
+        near = np.flatnonzero((shared >= least * (size[i] + size - shared) - 1e-9) & (component != component[i]))
+        near = near[np.unique(component[near], return_index=True)[1]]
+        a.append(np.full(len(near), ids[i]))
         b.append(ids[near])
-        a.append(np.full(near.sum(), ids[i]))
-    none = np.zeros(0, np.int64)
-    return pa.table({"a": np.concatenate(a or [none]), "b": np.concatenate(b or [none])})
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def _are_similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -133,12 +151,16 @@ def _are_similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
         yield batch.select(["a", "b"]).filter(pa.array(shared >= least * (count(a) + count(b) - shared) - 1e-9))
 
 
+def _texts(ids: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(id, text)`` of the texts named by ``ids``."""
+    wanted = sketches.select("id", "digest").join(ids.distinct(), "id")
+    return docs.join(wanted, "digest").groupBy("id").agg(F.first("text").alias("text"))
+
+
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose texts are similar."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = (docs.join(sketches.select("id", "digest").join(needed, "id"), "digest")
-             .groupBy("id").agg(F.first("text").alias("text")))
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("id")), sketches, docs)
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .mapInArrow(lambda batches: _are_similar(batches, least), "a long, b long"))
@@ -183,9 +205,10 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         "bucket", "id", "component", place("probe_blocks", 1).alias("x"), every("blocks").alias("y"), F.lit(True).alias("probe"))
     others = members.select(
         "bucket", "id", "component", every("probe_blocks").alias("x"), place("blocks", 2).alias("y"), F.lit(False).alias("probe"))
-    more = (probes.unionByName(others).join(registers, "id")
-            .groupBy("bucket", "x", "y").applyInArrow(_compare_block, "a long, b long"))
-    links = links.unionByName(_verified(more, sketches, docs, least)).checkpoint()
+    runs = _texts(members.select("id"), sketches, docs).mapInArrow(_run_hashes, "id long, runs binary")
+    more = (probes.unionByName(others).join(runs, "id")
+            .groupBy("bucket", "x", "y").applyInArrow(lambda block: _link_block(block, least), "a long, b long"))
+    links = links.unionByName(more).checkpoint()
     grouped = sketches.join(connected_components(links).toDF("id", "label"), "id", "left")
     return grouped.where("label is not null or copies > 1").select(
         "digest", F.coalesce("label", "id").alias("component"))

@@ -32,7 +32,7 @@ FEATURES = 1 << 20
 STEM_BYTES = (5, 7)
 CHAIN = 32  # tokens of a chain; a text is a row of chains
 LEAST_ODDS, LEAST_DOCUMENTS = 20, 3
-EPOCHS = 4
+EPOCHS, LEAST_STEPS = 4, 100
 RESULT_FIELDS = [StructField("score", DoubleType()), StructField("predicted", IntegerType()),
                  StructField("toxic_spans", ArrayType(ArrayType(IntegerType())))]
 
@@ -158,8 +158,9 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0)
         model.weights[-1] = -30
         squares, others = np.full(FEATURES + 1, 1e-8), np.full(5, 1e-8)
         random = np.random.default_rng(SEED)
-        for _ in range(EPOCHS):
-            for at in np.array_split(random.permutation(n), -(-n // 1024)):
+        batches = -(-n // 1024)
+        for _ in range(max(EPOCHS, -(-LEAST_STEPS // batches))):
+            for at in np.array_split(random.permutation(n), batches):
                 own, states = tokens[:, at], truth[at].T
                 evidence = model.weights[own].sum(axis=0).T + model.bias
                 probability, pairs = marginals(evidence, model.moves, pairs=True)
