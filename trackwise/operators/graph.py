@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         both = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
         larger = (_with_smallest(both).where("label > node")
-                  .select(F.col("label").alias("node"), F.least("node", "smallest").alias("label")).distinct())
+                  .select(F.col("label").alias("node"), F.least("node", "smallest").alias("label")))
         down = _with_smallest(larger)
         links = (down.where("label != smallest").select(F.col("label").alias("node"), F.col("smallest").alias("label"))
                  .unionByName(down.select("node", F.col("smallest").alias("label"))).distinct().checkpoint())
