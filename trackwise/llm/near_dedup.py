@@ -185,10 +185,13 @@ def similar_texts(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     alike = (pairs.join(registers.toDF("a", "sketch_a"), "a").join(registers.toDF("b", "sketch_b"), "b")
              .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_look_similar, "a long, b long"))
     links = _verified(alike, sketches, docs, least).checkpoint()
-    components = connected_components(links)
 
-    # Second pass; buckets of two are done.
-    apart = (shared.where("size > 2").join(components.toDF("id", "label"), "id", "left")
+    # Second pass; buckets of two are done.  Two steps towards smaller texts lead nearly
+    # all of a group to one text, which is enough to tell the bucket's crowd from the rest.
+    step = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label"))
+    labels = (step.join(step.toDF("label", "further"), "label", "left")
+              .select("id", F.coalesce("further", "label").alias("label")))
+    apart = (shared.where("size > 2").join(labels, "id", "left")
              .select("id", "bucket", F.coalesce("label", "id").alias("component")).checkpoint())
     parts = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (parts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
