@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trackwise.llm.encoder import default_tokenizer, text_encoder
-from trackwise.llm.text_arrays import slices
+from trackwise.llm.text_arrays import ENCODED_BYTES, slices
 from trackwise.session import new_work_dir
 
 SEQUENCE_LENGTH = 4096
@@ -78,7 +78,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, schema: pa.Schema,
 
     task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
     encoder = text_encoder(tokenizer)
-    for batch in slices(batches, "_text"):
+    for batch in slices(batches, "_text", ENCODED_BYTES):
         ids, first = encoder.encode(batch.column("_text"))
         rows, pieces, starts, lengths, crcs, places = [], [], [], [], [], []
         for row in range(batch.num_rows):

@@ -9,6 +9,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1 << 14
+ENCODED_BYTES = 8 << 20  # larger slices repeat more words, which the encoder looks up once each
 _ODD = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64
 _INVERSE = pow(_ODD, -1, 1 << 64)
 
@@ -19,13 +20,14 @@ LOWER[65:91] += 32
 IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that temporary arrays stay small; a row is never cut."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches at about ``size`` bytes of text, so that temporary arrays stay small; a row is never cut."""
     for batch in batches:
         ends = text_bytes(batch.column(column))[1]
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, side="right")) - 1
+            stop = int(np.searchsorted(ends, ends[start] + size, side="right")) - 1
             stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackwise.llm.encoder import default_tokenizer, text_encoder
-from trackwise.llm.text_arrays import slices
+from trackwise.llm.text_arrays import ENCODED_BYTES, slices
 
 END_OF_DOCUMENT = 2
 BLOCK_IDS = 1 << 15
@@ -76,7 +76,7 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Rec
 
     shard, start = TaskContext.get().partitionId(), 0
     encoder = text_encoder(tokenizer)
-    for chunk, batch in enumerate(slices(batches)):
+    for chunk, batch in enumerate(slices(batches, size=ENCODED_BYTES)):
         ids, first = encoder.encode(batch.column("text"))
         ids = np.insert(ids, first[1:], END_OF_DOCUMENT)
         sizes, planes = encode_planes(ids)
