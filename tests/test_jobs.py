@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from trackwise.operators import quality
 from trackwise.plans import jobs, merge
-from trackwise.sources.tables import read_delivery, read_store
+from trackwise.sources.tables import read_store
 
 
 def _root(sf="sf0.01"):
@@ -30,15 +30,12 @@ def test_merge_adds_delivery_once(spark):
     assert report.select("activity_id").distinct().count() == report.count()
     kept = jobs.ingest_activities(spark, root).count()
     assert n_new <= kept
-    # A second merge of the same delivery into the merged store adds nothing.
-    paths = {t: f"{target}/{t}" for t in ("gps_user", "activity", "trackpoint")}
-    merged = merge.read_merged(spark, base, paths)
-    before = [merged.users.count(), merged.activities.count(), merged.trackpoints.count()]
-    again = tempfile.mkdtemp(prefix="merge-again-") + "/store"
-    paths2 = merge.merge_into_store(spark, merged, read_delivery(spark, root), again)
-    assert spark.read.parquet(paths2["activity"]).count() == 0
-    assert spark.read.parquet(paths2["gps_user"]).count() == 0
-    assert before == [merged.users.count(), merged.activities.count(), merged.trackpoints.count()]
+    # Merging the same delivery into the same target again changes nothing.
+    again = jobs.merge_delivery_into_store(spark, root, target)
+    assert sorted(again.collect()) == sorted(report.collect())
+    merged = merge.read_merged(spark, base, target)
+    assert merged.users.count() == merged.users.select("id").distinct().count()
+    assert merged.trackpoints.count() == merged.trackpoints.select("id").distinct().count()
 
 
 def test_dedupe_keeps_lowest_id_and_its_points(spark):

@@ -154,11 +154,10 @@ def test_earliest_reach_matches_event_replay(spark):
     assert {r.user_id: r.reached_at for r in got.collect()} == want
 
 
-def test_hybrid_distinct_sketch_and_exact_paths(spark):
-    from trackwise.operators.density import hybrid_distinct
-    rows = [("one", "u0")] * 5 + [("small", f"u{i % 7}") for i in range(40)]
-    rows += [("big", f"u{i}") for i in range(5000)] + [("big", f"u{i}") for i in range(2500)]
-    df = spark.createDataFrame(rows, "g string, user_id string")
-    got = {r.g: r.n for r in hybrid_distinct(df, ["g"], "user_id", "n", exact_below=100).collect()}
-    assert got["one"] == 1 and got["small"] == 7
-    assert abs(got["big"] - 5000) / 5000 <= 0.05
+def test_distinct_estimates_stay_close(spark):
+    """Small groups are exact, large ones within 5%."""
+    from trackwise.operators.density import _distinct_estimate
+    sizes = {1: 1, 2: 7, 3: 120, 4: 5000}
+    df = spark.createDataFrame([(g, f"{g}-{i}") for g, n in sizes.items() for i in range(n)], "g int, user_id string")
+    got = {r.g: r.n for r in df.groupBy("g").agg(_distinct_estimate("user_id").alias("n")).collect()}
+    assert [got[1], got[2], got[3]] == [1, 7, 120] and abs(got[4] - 5000) <= 250

@@ -22,6 +22,12 @@ def epoch_seconds(ts) -> Column:
     return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
+def hour_start(ts) -> Column:
+    """The calendar hour of a zone-less timestamp."""
+    t = _col(ts)
+    return t - F.make_dt_interval(mins=F.minute(t), secs=F.date_part(F.lit("SECOND"), t))
+
+
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return epoch_seconds(end) - epoch_seconds(start)

@@ -3,20 +3,18 @@
 Counting questions aggregate per activity first (points of one activity share
 a user) and join that partial result to the activity table, then finish with a
 second aggregate.  Distinct-user counts that only need an estimate use
-HyperLogLog++ (``approx_count_distinct``), with exact counts for small groups,
-and quantiles use ``percentile_approx``; both sketches keep fixed-size state
+a HyperLogLog sketch (``hll_sketch_agg``), and quantiles use ``percentile_approx``; both sketches keep fixed-size state
 per group whatever the data size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwise.functions.geo import grid_cell
-from trackwise.functions.timeutil import seconds_between
+from trackwise.functions.timeutil import hour_start, seconds_between
 from trackwise.operators.usage import points_per_user
-from trackwise.session import ensure_checkpoint_dir
 
 FINE_CELLS_PER_DEGREE = 100
 COARSE_CELLS_PER_DEGREE = 10
@@ -31,7 +29,7 @@ def grid_density(activities: DataFrame, trackpoints: DataFrame,
     """Points and distinct users per (lat cell, lon cell, hour)."""
     keys = [grid_cell("lat", cells_per_degree).alias("lat_cell"),
             grid_cell("lon", cells_per_degree).alias("lon_cell"),
-            F.date_trunc("hour", "date_time").cast("timestamp_ntz").alias("hour")]
+            hour_start("date_time").alias("hour")]
     per_act = trackpoints.groupBy("activity_id", *keys).agg(F.count(F.lit(1)).alias("n"))
     return (per_act.join(_owner(activities), "activity_id")
             .groupBy("lat_cell", "lon_cell", "hour")
@@ -91,53 +89,31 @@ FROM e JOIN activity a ON a.id = e.activity_id GROUP BY 1, 2, 3, 4
 """
 
 
-# Relative standard deviation of the distinct-user estimates: 2% keeps the
-# HyperLogLog++ state near 3 KB per group and puts a 5% error at 2.5 sigma.
-RSD = 0.02
-# Below this estimate a group is counted exactly: at small counts the sketch's
-# error comes from register collisions (an off-by-one on 6 users is 17%), so
-# only exact counting keeps every group inside the error bound.
-EXACT_BELOW = 500
-
-
-def hybrid_distinct(rows: DataFrame, group: list[str], value: str, out: str, rsd: float = RSD,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` per ``group``: sketch for large groups, exact for small ones.
-
-    ``rows`` is read twice (sketch, then the small groups' distinct pairs), so
-    it is checkpointed first; it should already be pre-aggregated (one row
-    per activity and group, say).  The exact pass touches at most
-    ``exact_below`` distinct values per small group.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.select(*group, value).checkpoint()
-    est = rows.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*group)
-    exact = (rows.join(small, group, "left_semi").distinct()
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(*group, F.coalesce("_exact", "_est").cast("long").alias(out)))
-
-
-def approx_daily_active_users(activities: DataFrame, trackpoints: DataFrame,
-                              rsd: float = RSD) -> DataFrame:
+# log2 of the sketch's buckets: a state of at most 4 KB a group.  Groups of up to
+# a few hundred users are counted exactly, larger ones to within about 3%.
+SKETCH_BITS = 12
+
+
+def _distinct_estimate(value: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
+
+
+def approx_daily_active_users(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Estimated distinct users with a point on each calendar date."""
     days = trackpoints.select("activity_id", F.to_date("date_time").alias("day")).distinct()
-    rows = days.join(_owner(activities), "activity_id")
-    return hybrid_distinct(rows, ["day"], "user_id", "n_users_approx", rsd)
+    return (days.join(_owner(activities), "activity_id")
+            .groupBy("day").agg(_distinct_estimate("user_id").alias("n_users_approx")))
 
 
-def approx_distinct_users_per_cell(activities: DataFrame, trackpoints: DataFrame, rsd: float = RSD,
+def approx_distinct_users_per_cell(activities: DataFrame, trackpoints: DataFrame,
                                    cells_per_degree: int = FINE_CELLS_PER_DEGREE) -> DataFrame:
     """Estimated distinct users per map cell over all times (never above its points)."""
     per_act = trackpoints.groupBy("activity_id", grid_cell("lat", cells_per_degree).alias("lat_cell"),
                                   grid_cell("lon", cells_per_degree).alias("lon_cell")) \
         .agg(F.count(F.lit(1)).alias("n"))
-    rows = per_act.join(_owner(activities), "activity_id")
-    points = rows.groupBy("lat_cell", "lon_cell").agg(F.sum("n").alias("n_points"))
-    est = hybrid_distinct(rows, ["lat_cell", "lon_cell"], "user_id", "est", rsd)
-    return est.join(points, ["lat_cell", "lon_cell"]).select(
-        "lat_cell", "lon_cell", F.least("est", "n_points").cast("long").alias("n_users_approx"))
+    return (per_act.join(_owner(activities), "activity_id").groupBy("lat_cell", "lon_cell")
+            .agg(F.least(_distinct_estimate("user_id"), F.sum("n")).cast("long").alias("n_users_approx")))
+
 
 
 def approx_points_per_user_quantiles(activities: DataFrame, trackpoints: DataFrame,

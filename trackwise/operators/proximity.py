@@ -38,7 +38,7 @@ def _cells(coord: str, lo_off: float, hi_off: float, size: float):
                       F.floor((F.col(coord) + hi_off) / size).cast("long"))
 
 
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 5_000
 BROADCAST_HOT_KEYS = 200_000
 _KEYS = ["kt", "kx", "ky", "kz"]
 

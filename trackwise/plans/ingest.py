@@ -43,14 +43,14 @@ INGESTED_POINT_COLUMNS = ["user_id", "file_path", "seq", "activity_id", "lat", "
                           "date_time", "start_date_time", "end_date_time", "transportation_mode"]
 
 _NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def strip_one_cr(col) -> F.Column:
     """The text with one trailing carriage return removed."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def listed_user_ids(labeled_ids: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
     """De-duplicated lines with data fields parsed.
 
     Adds ``is_data`` (after the header), ``valid`` (exactly seven fields,
-    numbers in fields 1, 2, 4, 5, a valid date and time), and typed ``lat``,
+    numbers in fields 1, 2, 4, 5, an altitude that fits an INT, a valid date
+    and time), and typed ``lat``,
     ``lon``, ``altitude`` (rounded half away from zero), ``date_days`` and
     ``date_time``.
     """
@@ -122,14 +123,15 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
         ((F.size(f) == 7) & F.get(f, 0).rlike(_NUMBER) & F.get(f, 1).rlike(_NUMBER)
          & F.get(f, 3).rlike(_NUMBER) & F.get(f, 4).rlike(_NUMBER)
          & F.get(f, 5).rlike(_DATE) & F.get(f, 6).rlike(_TIME)).alias("shape_ok"),
+        F.round(F.get(f, 3).try_cast("double"), 0).try_cast("int").alias("altitude"),
         F.concat(F.get(f, 5), F.lit(" "), F.get(f, 6)).try_cast("timestamp_ntz").alias("ts"))
     valid = F.col("valid")
-    return (checked.withColumn("valid", F.coalesce(F.col("shape_ok") & F.col("ts").isNotNull(), F.lit(False)))
+    return (checked.withColumn("valid", F.coalesce(F.col("shape_ok") & F.col("ts").isNotNull() & F.col("altitude").isNotNull(), F.lit(False)))
             .select(*keys[:3], "received_at",
                     (F.col("line_no") > HEADER_LINES).alias("is_data"), "valid",
                     F.when(valid, F.get(f, 0).try_cast("double")).alias("lat"),
                     F.when(valid, F.get(f, 1).try_cast("double")).alias("lon"),
-                    F.when(valid, F.round(F.get(f, 3).try_cast("double"), 0).cast("int")).alias("altitude"),
+                    F.when(valid, F.col("altitude")).alias("altitude"),
                     F.when(valid, F.get(f, 4).try_cast("double")).alias("date_days"),
                     F.when(valid, F.col("ts")).alias("date_time")))
 
@@ -397,7 +399,7 @@ def quarantined_files(files: DataFrame) -> DataFrame:
         "user_dir", "file_path", F.col("status").alias("reason"), "first_bad_line", "n_data_lines")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -413,7 +415,7 @@ def write_ingest(spark: SparkSession, plan: IngestPlan, target: str) -> dict[str
     """
     paths = {name: f"{target}/{name}" for name in ("users", "activities", "trackpoints", "quarantine")}
     files = plan.files.persist()
-    if _exists(spark, paths["users"]):
+    if path_exists(spark, paths["users"]):
         existing = spark.read.parquet(paths["users"]).select(F.col("id").alias("user_id"))
         clash = plan.users.join(existing, "user_id", "left_semi").limit(1).count()
         if clash:

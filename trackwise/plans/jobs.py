@@ -319,9 +319,8 @@ def merge_delivery_into_store(spark: SparkSession, root: str, target: str | None
     """Merge the delivery under ``root`` into the store under ``root``; return merged activities."""
     target = target or new_work_dir(spark, "merged-store")
     base = read_store(spark, root)
-    paths = merge.merge_into_store(spark, base, read_delivery(spark, root), target)
-    merged = merge.read_merged(spark, base, paths)
-    return merge.merged_activity_report(merged, spark.read.parquet(paths["activity"]))
+    merge.merge_into_store(spark, base, read_delivery(spark, root), target)
+    return merge.merged_activity_report(merge.read_merged(spark, base, target), base)
 
 
 def write_points_by_day(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -56,11 +56,16 @@ def read_delivery_tree(spark: SparkSession, root: str) -> Delivery:
     labeled = spark.read.text(f"{root}/labeled_ids.txt", lineSep="\n").select(F.col("value").alias("line"))
     whole = spark.read.text(data, wholetext=True, recursiveFileLookup=True)
     lines = _numbered_lines(whole)
-    rel = F.regexp_extract(F.col("path"), r"/Data/([^/]+)/(.+)$", 0)
+    # Listed paths are absolute; a folder above may be called Data too, so cut after the root itself.
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data)
+    folder = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath()
+    below = F.regexp_replace(F.col("path"), r"^[a-zA-Z0-9+.-]+:(//[^/]*)?(?=/)", "")
+    inner = F.substr(below, F.lit(len(folder) + 2))
     located = lines.select(
-        F.regexp_extract(F.col("path"), r"/Data/([^/]+)/", 1).alias("user_dir"),
-        F.regexp_extract(F.col("path"), r"/Data/[^/]+/(.+)$", 1).alias("file_path"),
-        "line_no", "line", "received_at").filter(rel != "")
+        F.regexp_extract(inner, r"^([^/]+)/", 1).alias("user_dir"),
+        F.regexp_extract(inner, r"^[^/]+/(.+)$", 1).alias("file_path"),
+        "line_no", "line", "received_at").filter(F.col("file_path") != "")
     is_labels = F.col("file_path") == "labels.txt"
     label_lines = located.filter(is_labels).select("user_dir", "line_no", "line")
     trajectory_lines = located.filter(~is_labels).select("user_dir", "file_path", "line_no", "line", "received_at")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from trackwise.functions.geo import haversine_km
-from trackwise.functions.timeutil import epoch_seconds, seconds_between
+from trackwise.functions.timeutil import epoch_seconds, hour_start, seconds_between
 from trackwise.operators.proximity import METERS, SECONDS, close_point_pairs
 from trackwise.plans.ingest import (INGESTED_POINT_COLUMNS, POINT_ID_STRIDE, assign_ids, discover_users, file_points,
                                     kept_activities, parse_label_lines, quarantined_files)
@@ -211,7 +211,7 @@ class HourlyArrivalsStream(LandingJob):
         late = ((F.col("status") == "kept")
                 & (seconds_between("last_point_time", "received_at") > self.late_seconds))
         files = batch.files.join(lines, ["user_dir", "file_path"], "left").select(
-            F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"), "received_at",
+            hour_start("received_at").alias("hour"), "received_at",
             F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(late, F.lit(False)).alias("late"))
         delta = files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"),
                                           F.count_if("late").alias("n_late"),
