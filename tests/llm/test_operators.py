@@ -288,13 +288,13 @@ def test_toxicity_on_held_out_documents(spark, docs, rows):
 
     known = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(None, 1), ("a b", None)]
     fresh = [(i, text(i % 4 == 0)) for i in range(200)]
-    labelled = spark.createDataFrame(known, "text string, toxic int")
-    got = toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), labelled).collect()
+    known = spark.createDataFrame([(i, *row) for i, row in enumerate(known)], "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(fresh, "doc_id long, text string"), known, texts=known).collect()
     assert all(r.predicted == int(r.doc_id % 4 == 0) for r in got)
     for r in got:
         marked = " ".join(r.text[a:b] for a, b in r.toxic_spans).split()
         assert marked == [w for w in r.text.split() if w in insults]
-    odd = toxicity.score_toxicity(docs, labelled).collect()
+    odd = toxicity.score_toxicity(docs, known, texts=known).collect()
     assert len(odd) == len(rows) and all(0 <= r.score <= 1 for r in odd)
 
 
@@ -345,7 +345,7 @@ def test_bit_planes():
 
 def operators(spark, docs):
     bench = spark.createDataFrame([(1, "same row")], "item_id long, text string")
-    labels = docs.selectExpr("text", "cast(doc_id % 2 as int) as toxic")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic")
     path = new_work_dir(spark, "store")
     token_store.write_token_store(docs, path)
     return {

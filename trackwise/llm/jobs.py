@@ -68,8 +68,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity and toxic spans, learned from three quarters of the labelled documents."""
     docs = documents(spark, root).withColumn("held_out", F.coalesce(fold("doc_id", 4) == 2, F.lit(False)))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    known = docs.where(fold("doc_id", 4) != 2).select("doc_id", "text").join(labels, "doc_id")
-    return toxicity.score_toxicity(docs, known, columns=["doc_id", "held_out"])
+    return toxicity.score_toxicity(docs, labels.where(fold("doc_id", 4) != 2), columns=["doc_id", "held_out"])
 
 
 def shard_places(spark: SparkSession, root: str) -> DataFrame:

@@ -187,11 +187,16 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0)
     return model
 
 
-def learn_toxicity(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from ``labelled`` (``text``, ``toxic`` 0 or 1); about ``limit`` documents of each label are used."""
-    known = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
+def learn_toxicity(texts: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from ``texts`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+
+    About ``limit`` labels of each kind are chosen before any text is looked
+    up; of texts that share a ``doc_id`` one is used.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample, sizes = bounded_sample(known, limit, "toxic")
-    rows = sample.toPandas()
+    rows = (texts.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+            .dropDuplicates(["doc_id"]).select("text", "toxic")).toPandas()
     used = rows["toxic"].value_counts()
     clean_weight = 1.0
     if len(used) == 2:
@@ -224,19 +229,19 @@ def _score(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model) -> Itera
             schema=schema)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, columns: list[str] | None = None,
-                   limit: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Every row of ``docs`` with its toxicity, learned from ``labelled`` (``text``, ``toxic``).
+def score_toxicity(docs: DataFrame, labels: DataFrame, columns: list[str] | None = None,
+                   texts: DataFrame | None = None, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Every row of ``docs`` with its toxicity, learned from ``labels`` (``doc_id``, ``toxic``) of ``texts``.
 
     Adds ``score`` (0 to 1), ``predicted`` (1 from a score of ``THRESHOLD``)
     and ``toxic_spans`` (start and end, in characters, of runs of toxic
-    words).  Null and empty texts get the score of a text without toxic words.
+    words).  ``texts`` is ``docs`` unless given.  Null and empty texts get the score of a text without toxic words.
     ``columns`` names the input columns to hand on (default: all); those named
     like a result are replaced.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    model = docs.sparkSession.sparkContext.broadcast(learn_toxicity(labelled, limit))
+    model = docs.sparkSession.sparkContext.broadcast(learn_toxicity(docs if texts is None else texts, labels, limit))
     taken = {f.name for f in RESULT_FIELDS} | {"_text"}
     kept = [c for c in (docs.columns if columns is None else columns) if c.lower() not in taken]
     rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col("text").alias("_text"))
