@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_PARTS = 600_000  # different parts a worker remembers before it starts afresh
+MAX_PARTS = 300_000  # different parts a worker remembers before it starts afresh
+ENCODE_AT_ONCE = 2_000  # an encoding holds far more than its ids until it is released
 
 
 class TextEncoder:
@@ -48,8 +49,10 @@ class TextEncoder:
                 self.known[part] = np.array(ids, "<u4").tobytes()
             else:
                 rest.append(part)
-        for part, encoded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+        for at in range(0, len(rest), ENCODE_AT_ONCE):
+            some = rest[at:at + ENCODE_AT_ONCE]
+            for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[part] = np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin (one entry more than texts)."""
@@ -61,20 +64,25 @@ class TextEncoder:
         # A blank between a letter and a stop or comma changes no pre-token and makes more parts equal.
         texts = pc.replace_substring_regex(texts, r"([a-z])([.,])", r"\1 \2")
         split = pc.split_pattern_regex(texts, r"[ \n]+")
+        del texts
+        first = split.offsets.to_numpy() - split.offsets[0].as_py() if len(split) else np.zeros(1, int)
         coded = split.flatten().dictionary_encode()
+        del split
         parts = coded.dictionary.to_pylist()
         if len(self.known) > MAX_PARTS:
             self.known.clear()
         self._learn([p for p in parts if p not in self.known])
         ids = [self.known[p] for p in parts]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        del parts
+        # A slice has far fewer than 2**31 ids, so 32-bit places halve the largest temporary arrays.
+        sizes = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
-        begins = np.cumsum(sizes) - sizes
+        begins = np.cumsum(sizes, dtype=np.int32) - sizes
         index = coded.indices.to_numpy()
         lengths = sizes[index]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        take = np.arange(ends[-1]) + np.repeat(begins[index] - ends[:-1], lengths)
-        first = split.offsets.to_numpy() - split.offsets[0].as_py() if len(split) else np.zeros(1, int)
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        take = np.repeat(begins[index] - ends[:-1].astype(np.int32), lengths)
+        take += np.arange(ends[-1], dtype=np.int32)
         return flat[take], ends[first]
 
 

@@ -31,6 +31,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = min(max(stop, start + 1), start + SLICE_ROWS, batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+            # Workers of one executor share its memory; what Arrow keeps for later would pile up in each.
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
