@@ -3,7 +3,7 @@
 The tokenizer drops white space between words, so the ids of a text are those
 of its parts between blanks, one after the other.  Within a batch Arrow finds
 the different parts; the tokenizer sees a part only the first time it occurs
-in a worker.  A letter-only part is a single pre-token, which goes straight to
+in a task.  A letter-only part is a single pre-token, which goes straight to
 the tokenizer's model.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_PARTS = 300_000  # different parts a worker remembers before it starts afresh
+MAX_PARTS = 200_000  # different parts a worker remembers before it starts afresh
 ENCODE_AT_ONCE = 2_000  # an encoding holds far more than its ids until it is released
 
 
@@ -54,6 +54,11 @@ class TextEncoder:
             for part, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[part] = np.array(encoded.ids, "<u4").tobytes()
 
+    def forget(self) -> None:
+        """Release the words learned so far; a worker that waits for its next task needn't hold them."""
+        self.known.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin (one entry more than texts)."""
         texts = texts.fill_null("")

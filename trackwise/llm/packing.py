@@ -96,6 +96,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, schema: pa.Schema,
         yield pa.RecordBatch.from_arrays(
             [*carried.columns, *(pa.array(x, pa.int64()) for x in (pieces, starts, lengths, crcs, [task] * len(rows), places))],
             schema=schema)
+    encoder.forget()
 
 
 def pack_documents(docs: DataFrame, columns: list[str] | None = None, tokenizer: str | None = None,

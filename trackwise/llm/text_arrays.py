@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 14
 ENCODED_BYTES = 8 << 20  # larger slices repeat more words, which the encoder looks up once each
 _ODD = 0x9E3779B97F4A7C15  # odd, so its powers have inverses modulo 2**64

@@ -85,6 +85,7 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Rec
             "doc_ids": batch.column("doc_id").to_pylist(), "lengths": np.diff(first) + 1,
             "plane_bytes": sizes, "planes": planes}], schema=ARROW_CHUNK)
         start += len(ids)
+    encoder.forget()
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
