@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -130,3 +131,17 @@ def test_classifier_beats_majority_on_held_out(spark):
     assert acc >= majority + 0.10
     again = jobs.transport_mode_classifier(spark, root)
     assert pred.exceptAll(again).count() == 0
+
+
+def test_crowd_at_one_place_and_time(spark):
+    """A thousand made-up users at one spot, and one a street further."""
+    from trackwise.operators import graph, proximity
+
+    n, t = 1000, dt.datetime(2024, 5, 1, 8, 0, 0)
+    acts = spark.range(n + 1).selectExpr("id", "format_string('%05d', id) AS user_id")
+    points = spark.createDataFrame([(i, i, 10.0 if i < n else 10.01, 20.0, t) for i in range(n + 1)],
+                                   "id long, activity_id long, lat double, lon double, date_time timestamp_ntz")
+    assert proximity.close_user_count(acts, points).first().n_users == n
+    assert {r.n_contacts for r in proximity.encounter_counts_per_user(acts, points).collect()} == {n - 1}
+    groups = graph.encounter_groups(acts, points)
+    assert groups.count() == n and groups.select("group_id", "group_size").distinct().collect() == [("00000", n)]

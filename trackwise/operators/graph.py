@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackwise.operators.proximity import METERS, SECONDS, close_user_pair_times
+from trackwise.operators.proximity import METERS, SECONDS, close_user_pair_times, met_users
 from trackwise.session import ensure_checkpoint_dir
 
 
@@ -59,8 +59,7 @@ def _with_smallest(links: DataFrame) -> DataFrame:
 def encounter_groups(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                      meters: float = METERS) -> DataFrame:
     """Users in at least one close pair, their group (smallest member) and its size."""
-    pairs = close_user_pair_times(activities, trackpoints, seconds, meters)
-    edges = pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")).distinct()
+    edges = met_users(activities, trackpoints, seconds, meters).toDF("a", "b")
     comp = connected_components(edges)
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "label").select(

@@ -98,7 +98,9 @@ FROM seg s JOIN activity a ON a.id = s.activity_id GROUP BY 1, 2, 3
 def _user_mode_day(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Daily km per (user, exact non-NULL mode, day)."""
     labelled = _activity_owner(activities).filter(F.col("transportation_mode").isNotNull())
-    return (_daily_by_activity(trackpoints).join(labelled, "activity_id")
+    # Points of unlabelled activities go before the window shuffles and sorts them.
+    points = trackpoints.join(labelled.select("activity_id"), "activity_id", "left_semi")
+    return (_daily_by_activity(points).join(labelled, "activity_id")
             .groupBy("user_id", "transportation_mode", "day")
             .agg(F.sum("km").alias("km")))
 

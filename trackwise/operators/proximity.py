@@ -23,7 +23,7 @@ splitting divides any remaining oversized partition over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackwise.functions.geo import ecef, haversine_m
@@ -113,46 +113,52 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
         *[F.col(f"{side}.{c}").alias(f"{c}_{suffix}") for c in flags for side, suffix in (("p", "a"), ("q", "b"))])
 
 
-def store_close_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
-                      meters: float = METERS) -> DataFrame:
-    """Close pairs of track points of different users.
+def activity_meetings(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
+                      meters: float = METERS, by: dict[str, Column] | None = None) -> DataFrame:
+    """Pairs of activities of different users with close points, and how often and when they met.
 
-    The band join runs on the track points themselves, keyed by activity, so
-    points are not joined to their activities first; users are attached to
-    the much smaller pair table afterwards, which drops pairs of one user's
-    activities and points without a matching activity.  Returns ``id_a,
-    id_b, user_a, user_b, activity_a, activity_b, met_at`` with ``user_a <
-    user_b``.
+    The band join runs on the track points themselves, keyed by activity.  Its
+    point pairs are summed up per pair of activities in the tasks that find
+    them, so a crowd's pairs are never shuffled; users are attached to the
+    sums, which drops pairs of one user's activities and points without an
+    activity.  ``by`` names further grouping columns, computed from ``met_at``.
+    Returns ``activity_a, activity_b, user_a, user_b`` with ``user_a <
+    user_b``, the columns of ``by``, ``n_close_pairs``, ``first_met`` and ``last_met``.
     """
+    by = by or {}
     pts = trackpoints.select("id", "activity_id", "lat", "lon", "date_time")
-    pairs = close_point_pairs(pts, seconds, meters, owner_col="activity_id")
-    own = activities.select(F.col("id").alias("aid"), "user_id")
-    a, b = own.alias("oa"), own.alias("ob")
-    joined = (pairs.join(a, pairs.owner_a == F.col("oa.aid")).join(b, pairs.owner_b == F.col("ob.aid"))
-              .filter(F.col("oa.user_id") != F.col("ob.user_id")))
-    swap = F.col("oa.user_id") > F.col("ob.user_id")
+    met = (close_point_pairs(pts, seconds, meters, owner_col="activity_id")
+           .groupBy("owner_a", "owner_b", *[c.alias(name) for name, c in by.items()])
+           .agg(F.count(F.lit(1)).alias("n_close_pairs"), F.min("met_at").alias("first_met"),
+                F.max("met_at").alias("last_met")))
+    own = activities.select("id", "user_id")
+    joined = (met.join(own.toDF("owner_a", "own_a"), "owner_a").join(own.toDF("owner_b", "own_b"), "owner_b")
+              .filter(F.col("own_a") != F.col("own_b")))
+    swap = F.col("own_a") > F.col("own_b")
     return joined.select(
-        F.when(swap, F.col("id_b")).otherwise(F.col("id_a")).alias("id_a"),
-        F.when(swap, F.col("id_a")).otherwise(F.col("id_b")).alias("id_b"),
-        F.least(F.col("oa.user_id"), F.col("ob.user_id")).alias("user_a"),
-        F.greatest(F.col("oa.user_id"), F.col("ob.user_id")).alias("user_b"),
         F.when(swap, F.col("owner_b")).otherwise(F.col("owner_a")).alias("activity_a"),
         F.when(swap, F.col("owner_a")).otherwise(F.col("owner_b")).alias("activity_b"),
-        "met_at")
+        F.least("own_a", "own_b").alias("user_a"), F.greatest("own_a", "own_b").alias("user_b"),
+        *by, "n_close_pairs", "first_met", "last_met")
 
 
 def close_user_pair_times(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                           meters: float = METERS) -> DataFrame:
     """``(user_a, user_b, met_at)``: distinct encounter times per user pair."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
-    return pairs.select("user_a", "user_b", "met_at").distinct()
+    met = activity_meetings(activities, trackpoints, seconds, meters, {"met_at": F.col("met_at")})
+    return met.select("user_a", "user_b", "met_at").distinct()
+
+
+def met_users(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
+              meters: float = METERS) -> DataFrame:
+    """Distinct ``(user_a, user_b)`` with close points."""
+    return activity_meetings(activities, trackpoints, seconds, meters).select("user_a", "user_b").distinct()
 
 
 def close_users(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                 meters: float = METERS) -> DataFrame:
     """Users with a point close to a point of another user."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
-    user_pairs = pairs.select("user_a", "user_b").distinct()
+    user_pairs = met_users(activities, trackpoints, seconds, meters)
     return (user_pairs.select(F.col("user_a").alias("user_id"))
             .unionByName(user_pairs.select(F.col("user_b").alias("user_id"))).distinct())
 
@@ -167,16 +173,14 @@ def close_user_count(activities: DataFrame, trackpoints: DataFrame, seconds: int
 def close_user_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                      meters: float = METERS) -> DataFrame:
     """Unordered user pairs with close points, first meeting and pair count."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
-    return pairs.groupBy("user_a", "user_b").agg(
-        F.min("met_at").alias("first_met"), F.count(F.lit(1)).alias("n_close_pairs"))
+    return activity_meetings(activities, trackpoints, seconds, meters).groupBy("user_a", "user_b").agg(
+        F.min("first_met").alias("first_met"), F.sum("n_close_pairs").alias("n_close_pairs"))
 
 
 def encounter_counts_per_user(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                               meters: float = METERS) -> DataFrame:
     """For each user who met anyone, the number of distinct other users met."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
-    up = pairs.select("user_a", "user_b").distinct()
+    up = met_users(activities, trackpoints, seconds, meters)
     both = (up.select(F.col("user_a").alias("user_id"))
             .unionAll(up.select(F.col("user_b").alias("user_id"))))
     return both.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_contacts"))
@@ -185,8 +189,8 @@ def encounter_counts_per_user(activities: DataFrame, trackpoints: DataFrame, sec
 def daily_close_user_counts(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                             meters: float = METERS) -> DataFrame:
     """Per date of meeting: users in a close pair and distinct user pairs."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
-    daily = pairs.select(F.to_date("met_at").alias("day"), "user_a", "user_b").distinct()
+    met = activity_meetings(activities, trackpoints, seconds, meters, {"day": F.to_date("met_at")})
+    daily = met.select("day", "user_a", "user_b").distinct()
     users = (daily.select("day", F.col("user_a").alias("u"))
              .unionByName(daily.select("day", F.col("user_b").alias("u")))
              .groupBy("day").agg(F.count_distinct("u").alias("n_users")))
@@ -197,17 +201,14 @@ def daily_close_user_counts(activities: DataFrame, trackpoints: DataFrame, secon
 def close_activity_pairs(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                          meters: float = METERS) -> DataFrame:
     """Pairs of activities of different users sharing close points."""
-    pairs = store_close_pairs(activities, trackpoints, seconds, meters)
+    pairs = activity_meetings(activities, trackpoints, seconds, meters)
     swap = F.col("activity_a") > F.col("activity_b")
-    ordered = pairs.select(
+    return pairs.select(
         F.when(swap, F.col("activity_b")).otherwise(F.col("activity_a")).alias("activity_a"),
         F.when(swap, F.col("activity_a")).otherwise(F.col("activity_b")).alias("activity_b"),
         F.when(swap, F.col("user_b")).otherwise(F.col("user_a")).alias("user_a"),
         F.when(swap, F.col("user_a")).otherwise(F.col("user_b")).alias("user_b"),
-        "met_at")
-    return ordered.groupBy("activity_a", "activity_b", "user_a", "user_b").agg(
-        F.count(F.lit(1)).alias("n_close_pairs"),
-        F.min("met_at").alias("first_met"), F.max("met_at").alias("last_met"))
+        "n_close_pairs", "first_met", "last_met")
 
 
 # Brute-force statement of closeness for the DuckDB tests (no bucketing).

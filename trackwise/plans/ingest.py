@@ -35,8 +35,8 @@ MAX_POINTS = 2500
 HEADER_LINES = 6
 ID_CHUNKS = 1024
 # Each activity's points get ids activity_id * POINT_ID_STRIDE + seq, so point
-# ids are unique and follow file order; a kept file has at most MAX_POINTS.
-POINT_ID_STRIDE = 4096
+# ids are unique and follow file order; seq is an INT, so it always fits.
+POINT_ID_STRIDE = 1 << 32
 
 # Columns of the point rows an ingest returns.
 INGESTED_POINT_COLUMNS = ["user_id", "file_path", "seq", "activity_id", "lat", "lon", "altitude", "date_days",

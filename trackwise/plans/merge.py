@@ -34,10 +34,13 @@ def new_activities(store: Store, delivery: Delivery, act_offset: int) -> tuple[D
     files = ingest.classify_files(parsed)
     labels = ingest.parse_label_lines(delivery.label_lines, delivery.labeled_ids)
     kept = ingest.kept_activities(files, labels)
-    counts = store.trackpoints.groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_points"))
-    signature = (store.activities.select(F.col("id").alias("activity_id"), F.col("user_id").alias("user_dir"),
-                                         "start_date_time", "end_date_time")
-                 .join(counts, "activity_id", "left")
+    # Points are only counted for activities that have a delivered file's user and bounds.
+    held = (store.activities.select(F.col("id").alias("activity_id"), F.col("user_id").alias("user_dir"),
+                                    "start_date_time", "end_date_time")
+            .join(kept, ["user_dir", "start_date_time", "end_date_time"], "left_semi"))
+    counts = (store.trackpoints.join(held, "activity_id", "left_semi")
+              .groupBy("activity_id").agg(F.count(F.lit(1)).alias("n_points")))
+    signature = (held.join(counts, "activity_id", "left")
                  .select("user_dir", "start_date_time", "end_date_time",
                          F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points")))
     fresh = kept.join(signature, ["user_dir", "start_date_time", "end_date_time", "n_points"], "left_anti")
