@@ -14,9 +14,9 @@ q's home key, and is kept only when ``user(p) < user(q)``, so every unordered
 pair appears once and no de-duplication shuffle is needed.  The 3-D grid is
 exact at the poles and across the 180 degree line.
 
-For the store, the join runs on track points keyed by activity and users are
-attached to the (far smaller) pair table, so points are never joined to
-activities.  A crowded key (many points at one place and time) is split into
+For the store, the join runs on track points keyed by activity.  Point pairs are
+summed up per pair of activities where they are found, and users are attached to
+these sums, so points are never joined to activities.  A crowded key (many points at one place and time) is split into
 salted sub-keys (see ``_salted``), and adaptive execution's skew-join
 splitting divides any remaining oversized partition over several tasks.
 """
