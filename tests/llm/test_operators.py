@@ -210,6 +210,34 @@ def test_secrets(spark):
     assert learned < 60
 
 
+def long_run_documents(rng: random.Random, secret_first: float) -> tuple[list, list, list]:
+    """Labelled texts whose runs with a digit all match a pattern, and new texts with one unnamed key of letters each.
+
+    The tokens, passwords and keys are random strings, made up for these tests.
+    """
+    letters = "BCDFGHJKLMNPQRSTVWXZ"
+    key = lambda n, of: "".join(rng.choice(of) for _ in range(n))
+    prose = lambda: " ".join(invented_words(rng, 9) + ["".join(invented_words(rng, 7))] + invented_words(rng, 3))
+    known = []
+    for i in range(900):
+        part = rng.choice([f'token = "{key(40, "0123456789abcdef")}"', f"password: {key(24, letters)}"]) if i % 3 == 0 else prose()
+        known.append((f"{part} {prose()}" if rng.random() < secret_first else f"{prose()} {part} {prose()}",))
+    keys = [key(24, letters) for _ in range(100)]
+    return known, keys, [(i, f"{prose()} {k} {prose()}") for i, k in enumerate(keys)]
+
+
+def learned_findings(spark, known: list, keys: list, fresh: list) -> Counter:
+    got = secrets.find_secrets(spark.createDataFrame(fresh, "doc_id long, text string"),
+                               labelled=spark.createDataFrame(known, "text string")).collect()
+    return Counter("key" if fresh[r.doc_id][1][s.start:s.end] == keys[r.doc_id] else "word"
+                   for r in got for s in r.secrets if s.kind == secrets.LEARNED)
+
+
+def test_network_learns_from_long_words(spark):
+    found = learned_findings(spark, *long_run_documents(random.Random(21), secret_first=0.5))
+    assert found["key"] > 50 and found["word"] < 5
+
+
 def test_network_finds_held_out_secrets():
     """Random strings of two kinds, made up for this test: mixed keys are secret, plain numbers are not."""
     rng = random.Random(8)

@@ -1,8 +1,8 @@
 """Find secrets in texts: patterns, and a small convolutional network beside them.
 
 Patterns catch assignments to names such as ``password``, access keys and long
-hexadecimal numbers.  The network looks at every other long run of characters
-that contains a digit, together with the text around it.  It is trained on
+hexadecimal numbers.  The network looks at every other long run of characters,
+long words included, together with the text around it.  It is trained on
 findings of the patterns (secrets) and on other long runs (not secrets); half
 of the examples hide the surroundings, so that it also learns from the value
 itself.  Its scores are calibrated on examples held out from training, and its
@@ -57,7 +57,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    return [m.span() for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+    return [m.span() for m in CANDIDATE.finditer(text)]
 
 
 def windows(text: str, start: int, end: int, hide: bool = False) -> list[np.ndarray]:
