@@ -263,6 +263,12 @@ def test_language(spark, docs, rows):
             assert r.lang_pred == r.lang and 0.5 < r.score <= 1
 
 
+def test_unlabelled_documents_stay(spark):
+    texts = ["some words", "é", "12 34 -- !", "", None, "日本", "\U0001f600"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.drop_unidentified(docs).collect()) == [0, 1, 5]
+
+
 def test_code_lengths_are_exact():
     """Every context's probabilities follow the escape rule, worked out one symbol at a time."""
     rng = np.random.default_rng(2)

@@ -93,7 +93,7 @@ def learn_languages(labelled: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tup
     return langs, np.stack(tables, axis=1) if tables else np.zeros((SYMBOLS ** 3, 0), np.float32)
 
 
-def _predict(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model, unlearned: str) -> Iterator[pa.RecordBatch]:
     langs, table = model.value
     for batch in slices(batches, "_text"):
         texts = batch.column("_text")
@@ -112,9 +112,13 @@ def _predict(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model) -> Ite
         ascii_letters = (SYMBOL[data] > 0) & (data < 128)
         plain = np.concatenate([[0], np.cumsum(ascii_letters)])
         has_ascii = plain[offsets[1:]] > plain[offsets[:-1]]
-        for row in np.flatnonzero(letters > 0) if langs else ():
+        for row in np.flatnonzero(letters > 0):
             # Characters outside ASCII need not be letters.
-            if has_ascii[row] or any(map(str.isalpha, texts[row].as_py())):
+            if not (has_ascii[row] or any(map(str.isalpha, texts[row].as_py()))):
+                continue
+            if not langs:
+                lang[row] = unlearned
+            else:
                 best = int(bits[row].argmin())
                 lang[row] = langs[best]
                 score[row] = 1 / np.exp2(np.maximum(bits[row].min() - bits[row], -1000)).sum()
@@ -123,14 +127,14 @@ def _predict(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model) -> Ite
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, columns: list[str] | None = None,
-                      limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+                      limit: int = TRAINING_DOCUMENTS, unlearned: str = UNDETERMINED) -> DataFrame:
     """Every row of ``docs`` with ``lang_pred`` and ``score``, learned from ``labelled`` (``text``, ``lang``).
 
     ``score`` (0 to 1) is the language's posterior probability by code length.
-    Null texts and texts without letters are ``und`` with score 0, and so is
-    everything if ``labelled`` teaches no language.  ``columns`` names the
-    input columns to hand on (default: all); those named like a result are
-    replaced.
+    Null texts and texts without letters are ``und`` with score 0.  If
+    ``labelled`` teaches no language, all other texts are ``unlearned`` with
+    score 0.  ``columns`` names the input columns to hand on (default: all);
+    those named like a result are replaced.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -140,10 +144,13 @@ def identify_language(docs: DataFrame, labelled: DataFrame, columns: list[str] |
     schema = StructType([*rows.drop("_text").schema.fields, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
     arrow = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: _predict(batches, arrow, model), schema)
+    return rows.mapInArrow(lambda batches: _predict(batches, arrow, model, unlearned), schema)
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have no language, in its own columns; learned from its column ``lang``."""
+    """``docs`` without those that have no language, in its own columns; learned from its column ``lang``.
+
+    If no document is labelled, every text with a letter stays.
+    """
     clean = docs.drop("lang_pred", "score")
-    return identify_language(clean, clean).where(F.col("lang_pred") != UNDETERMINED).select(*clean.columns)
+    return identify_language(clean, clean, unlearned="unlearned").where(F.col("lang_pred") != UNDETERMINED).select(*clean.columns)
