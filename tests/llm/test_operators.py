@@ -263,6 +263,13 @@ def test_language(spark, docs, rows):
             assert r.lang_pred == r.lang and 0.5 < r.score <= 1
 
 
+def test_last_letter_before_empty_texts_counts(spark):
+    docs = spark.createDataFrame([(0, "12 a"), (1, ""), (2, None)], "doc_id long, text string").coalesce(1)
+    known = spark.createDataFrame([("a text", "en")], "text string, lang string")
+    got = language.identify_language(docs, known).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {0: "en", 1: "und", 2: "und"}
+
+
 def test_unlabelled_documents_stay(spark):
     texts = ["some words", "é", "12 34 -- !", "", None, "日本", "\U0001f600"]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")

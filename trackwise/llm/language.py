@@ -99,14 +99,14 @@ def _predict(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model, unlear
         texts = batch.column("_text")
         data, offsets = text_bytes(texts)
         found = contexts(data, offsets)
-        starts = np.minimum(offsets[:-1], max(len(data) - 1, 0))
+        starts = offsets[:-1]  # empty texts at the end start behind the last byte, where the sums below add a zero
         bits = np.zeros((batch.num_rows, len(langs)))
         if len(data) and langs:
             for i in range(len(langs)):
-                bits[:, i] = np.add.reduceat(table[found, i], starts, dtype=np.float64)
+                bits[:, i] = np.add.reduceat(np.append(table[found, i], 0), starts, dtype=np.float64)
         letters = np.zeros(batch.num_rows, np.int64)
         if len(data):
-            letters = np.add.reduceat((SYMBOL[data] > 0).astype(np.int64), starts)
+            letters = np.add.reduceat(np.append(SYMBOL[data] > 0, 0), starts)
         letters[np.diff(offsets) == 0] = 0
         lang, score = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
         ascii_letters = (SYMBOL[data] > 0) & (data < 128)
