@@ -407,6 +407,16 @@ def test_clashing_columns(spark, docs, rows):
         assert len(result.collect()) == len(rows) - 1, name
 
 
+def test_filters_keep_columns_named_like_results(spark):
+    names = ["score", "lang_pred", "kept", "keep_id", "group_size", "text_sha256", "n_words", "n_hit", "n_items", "item_ids", "contaminated"]
+    rows = [(i, " ".join(invented_words(random.Random(i), 30)), "en", *(f"{c} {i}" for c in names)) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    bench = spark.createDataFrame([(1, "other")], "item_id long, text string")
+    for kept in (language.drop_unidentified(docs), exact_dedup.drop_copies(docs), near_dedup.drop_near_copies(docs),
+                 decontaminate.drop_contaminated(docs, bench)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_empty_tables(spark, docs):
     for name, result in operators(spark, docs.where("false")).items():
         assert result.collect() == [], name

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.llm.filtering import filter_documents
 from trackwise.llm.groups import carried_columns
 from trackwise.session import ensure_checkpoint_dir
 
@@ -116,5 +117,4 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, columns: list[str]
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that repeat a window of the benchmark."""
-    clean = docs.drop(*RESULT_COLUMNS)
-    return mark_contaminated(clean, benchmark).where("not contaminated").select(*clean.columns)
+    return filter_documents(docs, lambda d: mark_contaminated(d, benchmark), "not contaminated")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.llm.filtering import filter_documents
 from trackwise.llm.groups import GROUP_COLUMNS, carried_columns, mark_kept
 from trackwise.session import ensure_checkpoint_dir
 
@@ -68,5 +69,4 @@ def mark_copies(docs: DataFrame, columns: list[str] | None = None,
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of identical texts, in its own columns."""
-    clean = docs.drop(*RESULT_COLUMNS)
-    return mark_copies(clean).where("kept").select(*clean.columns)
+    return filter_documents(docs, mark_copies, "kept")

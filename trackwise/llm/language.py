@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from trackwise.llm.filtering import filter_documents
 from trackwise.llm.sampling import bounded_sample
 from trackwise.llm.text_arrays import LOWER, slices, text_bytes
 
@@ -152,5 +153,4 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
 
     If no document is labelled, every text with a letter stays.
     """
-    clean = docs.drop("lang_pred", "score")
-    return identify_language(clean, clean, unlearned="unlearned").where(F.col("lang_pred") != UNDETERMINED).select(*clean.columns)
+    return filter_documents(docs, lambda d: identify_language(d, d, unlearned="unlearned"), F.col("lang_pred") != UNDETERMINED)

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.llm.filtering import filter_documents
 from trackwise.llm.groups import GROUP_COLUMNS, carried_columns, mark_kept
 from trackwise.llm.text_arrays import mix, shingles, slices, span_hasher, text_bytes, words
 from trackwise.operators.graph import connected_components
@@ -242,5 +243,4 @@ def mark_near_copies(docs: DataFrame, columns: list[str] | None = None, least: f
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies, in its own columns."""
-    clean = docs.drop(*RESULT_COLUMNS)
-    return mark_near_copies(clean).where("kept").select(*clean.columns)
+    return filter_documents(docs, mark_near_copies, "kept")
