@@ -238,6 +238,15 @@ def test_network_learns_from_long_words(spark):
     assert found["key"] > 50 and found["word"] < 5
 
 
+def test_network_learns_from_rare_secrets(spark):
+    """One text in 100 has a token, a random string made up for this test."""
+    rng = random.Random(31)
+    texts = [(" ".join("".join(invented_words(rng, 7)) for _ in range(10)) + (f" token = {rng.getrandbits(160):040x}" if i % 100 == 0 else ""),)
+             for i in range(1200)]
+    model = secrets.learn_secrets(spark.createDataFrame(texts, "text string"), examples=60)
+    assert np.isfinite(model.threshold)
+
+
 def test_network_finds_held_out_secrets():
     """Random strings of two kinds, made up for this test: mixed keys are secret, plain numbers are not."""
     rng = random.Random(8)

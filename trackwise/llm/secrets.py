@@ -6,13 +6,14 @@ long words included, together with the text around it.  It is trained on
 findings of the patterns (secrets) and on other long runs (not secrets); half
 of the examples hide the surroundings, so that it also learns from the value
 itself.  Its scores are calibrated on examples held out from training, and its
-threshold is the highest that keeps the wanted share of their secrets.
+threshold is the highest that keeps the wanted share of all the patterns' findings.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,26 +146,48 @@ def fit_network(codes: np.ndarray, secret: np.ndarray, recall: float = RECALL, e
     return model
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, labels = [], []
+def _examples(batches: Iterator[pa.RecordBatch], secret: bool) -> Iterator[pa.RecordBatch]:
+    """Windows of the long runs that the patterns find (``secret``), or of the others."""
+    for batch in slices(batches):
+        codes = []
         for text in batch.column("text").to_pylist():
             base = pattern_spans(text)
-            for n, (start, end) in enumerate(candidate_spans(text)):
-                secret = any(a < end and start < b for a, b, _ in base)
-                codes += [w.astype(np.uint8).tobytes() for w in windows(text, start, end, hide=n % 2 == 0)[:1]]
-                labels.append(int(secret))
-        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary()), pa.array(labels, pa.int32())], ["codes", "secret"])
+            for start, end in candidate_spans(text) if base or not secret else ():
+                if any(a < end and start < b for a, b, _ in base) == secret:
+                    shown = windows(text, start, end)[0].astype(np.uint8).tobytes()
+                    hide = zlib.crc32(shown) % 2 == 1
+                    codes.append(windows(text, start, end, hide=True)[0].astype(np.uint8).tobytes() if hide else shown)
+        yield pa.RecordBatch.from_arrays([pa.array(codes, pa.binary())], ["codes"])
+
+
+def _as_codes(values: Iterable[bytes]) -> np.ndarray:
+    return np.array([np.frombuffer(c, np.uint8) for c in values], np.int64).reshape(-1, WINDOW)
 
 
 def learn_secrets(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, examples: int = TRAINING_EXAMPLES) -> SecretModel:
-    """Train on findings in about ``documents`` of ``docs``, of which at most ``examples`` are used."""
+    """Train on at most ``examples`` long runs of ``docs``, half of them secrets if there are enough.
+
+    Secrets come from all documents, since they may be rare, and other runs
+    from about ``documents`` of them.  The threshold rests on all secrets.
+    """
     known = docs.where("text is not null").select("text")
     share = documents / max(known.count(), 1)
-    rows = (known.where(F.rand(SEED) < share).mapInArrow(_examples, "codes binary, secret int")
-            .orderBy(F.rand(SEED)).limit(examples)).toPandas()
-    codes = np.array([np.frombuffer(c, np.uint8) for c in rows["codes"]], np.int64).reshape(-1, WINDOW)
-    return fit_network(codes, rows["secret"].to_numpy())
+    secret = known.mapInArrow(lambda batches: _examples(batches, True), "codes binary").persist()
+    other = known.where(F.rand(SEED) < share).mapInArrow(lambda batches: _examples(batches, False), "codes binary")
+    # Each task sends its own first rows to the driver, so about as many as needed are drawn before.
+    some = secret.where(F.rand(SEED + 1) < examples / max(secret.count(), 1))
+    chosen = [_as_codes(r["codes"] for r in rows.orderBy(F.rand(SEED)).limit(examples // 2).collect()) for rows in (some, other)]
+    order = np.random.default_rng(SEED).permutation(sum(map(len, chosen)))
+    model = fit_network(np.concatenate(chosen)[order], np.repeat([1, 0], [*map(len, chosen)])[order])
+    if np.isfinite(model.threshold):
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array(model.probability(_as_codes(batch.column("codes").to_pylist())))], ["p"])
+
+        scores = secret.mapInArrow(score, "p double")
+        model.threshold = scores.agg(F.percentile_approx("p", 1 - RECALL, 10_000)).first()[0]
+    secret.unpersist()
+    return model
 
 
 def _scan(batches: Iterator[pa.RecordBatch], schema: pa.Schema, model) -> Iterator[pa.RecordBatch]:
