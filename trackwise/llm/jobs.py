@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackwise.llm import (decontaminate, exact_dedup, language, near_dedup, packing, secrets, sharding, token_store,
-                           toxicity)
+from trackwise.llm import (decontaminate, exact_dedup, jaccard_join, language, lexical_search, near_dedup, packing, secrets,
+                           sharding, token_store, toxicity)
 from trackwise.session import new_work_dir
 
 
@@ -82,3 +82,13 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     token_store.write_token_store(documents(spark, root), path)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for the text of each benchmark item."""
+    return lexical_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def similar_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's number of different word runs, and the component of similar texts that it belongs to."""
+    return jaccard_join.mark_similar_texts(documents(spark, root), columns=["doc_id"])

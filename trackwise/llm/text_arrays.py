@@ -80,15 +80,17 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
     return lambda start, end: mix((total[end] - total[start]) * inverse[start])
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray,
+          in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each word, and the index of each text's first word (one entry more than texts).
 
-    Words are runs of digits, letters and non-ASCII characters.
+    Words are runs of bytes that ``in_word`` names: digits, letters and all
+    beyond ASCII by default.
     """
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = IN_WORD[data]
+    inside = in_word[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
