@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackwise.llm.digest_filter import mark_possible
 from trackwise.llm.filtering import filter_documents
 from trackwise.llm.groups import GROUP_COLUMNS, carried_columns, mark_kept
 from trackwise.llm.text_arrays import mix, shingles, slices, span_hasher, text_bytes, words
@@ -153,9 +154,10 @@ def _are_similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa
 
 
 def _texts(ids: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(id, text)`` of the texts named by ``ids``."""
-    wanted = sketches.select("id", "digest").join(ids.distinct(), "id")
-    return docs.join(wanted, "digest").groupBy("id").agg(F.first("text").alias("text"))
+    """``(id, text)`` of the texts named by ``ids``; hardly any other text is shuffled."""
+    wanted = sketches.select("id", "digest").join(ids.distinct(), "id").checkpoint()
+    found = mark_possible(docs, wanted.select("digest"), "digest").where("_maybe").drop("_maybe")
+    return found.join(wanted, "digest").groupBy("id").agg(F.first("text").alias("text"))
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, least: float) -> DataFrame:
@@ -231,11 +233,14 @@ def mark_near_copies(docs: DataFrame, columns: list[str] | None = None, least: f
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-    groups = similar_texts(docs.select(digest.alias("digest"), text.alias("text")), least)
+    groups = similar_texts(docs.select(digest.alias("digest"), text.alias("text")), least).toDF("_digest", "_component").checkpoint()
     marked = (docs.select(*carried_columns(docs, RESULT_COLUMNS, columns), F.col("doc_id").alias("_id"),
-                          digest.alias("_digest"))
-              .join(groups.toDF("_digest", "_component"), "_digest", "left").drop("_digest"))
-    single = (marked.where("_component is null").withColumn("keep_id", F.col("_id"))
+                          digest.alias("_digest")))
+    marked = mark_possible(marked, groups.select("_digest"), "_digest")
+    # Most rows certainly have no copy and pass without a shuffle.
+    alone = marked.where("not _maybe").drop("_digest", "_maybe").withColumn("_component", F.lit(None).cast("long"))
+    marked = marked.where("_maybe").drop("_maybe").join(groups, "_digest", "left").drop("_digest")
+    single = (alone.unionByName(marked.where("_component is null")).withColumn("keep_id", F.col("_id"))
               .withColumn("group_size", F.lit(1).cast("long")).withColumn("kept", F.lit(True)))
     copies = mark_kept(marked.where("_component is not null"), "_component", keep_largest=False)
     return single.unionByName(copies).drop("_component", "_id")
