@@ -107,16 +107,10 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
     ``lon``, ``altitude`` (rounded half away from zero), ``date_days`` and
     ``date_time``.
     """
-    # Repeated rows are exact copies, so a plain distinct removes them.  Its
-    # map-side partial aggregation collapses copies before the shuffle, and
-    # the shuffle is keyed by the whole row, so a file delivered many times
-    # is neither sent whole to one task nor shuffled once per copy.
-    lines = trajectory_lines.select("user_dir", "file_path", "line_no", "line", "received_at").distinct()
-
     # Three projections so the split and the checks are each evaluated once
     # per line, instead of being repeated inside every typed field.
     keys = ["user_dir", "file_path", "line_no", "received_at"]
-    split = lines.select(*keys, F.split(strip_one_cr(F.col("line")), ",", -1).alias("f"))
+    split = trajectory_lines.select(*keys, F.split(strip_one_cr(F.col("line")), ",", -1).alias("f"))
     f = F.col("f")
     checked = split.select(
         *keys, "f",
@@ -126,6 +120,11 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
         F.round(F.get(f, 3).try_cast("double"), 0).try_cast("int").alias("altitude"),
         F.concat(F.get(f, 5), F.lit(" "), F.get(f, 6)).try_cast("timestamp_ntz").alias("ts"))
     valid = F.col("valid")
+    # Repeated rows are exact copies, so a plain distinct removes them.  It works
+    # on parsed rows, which are short whatever the line was.  Its map-side
+    # partial aggregation collapses copies before the shuffle, and the shuffle is
+    # keyed by the whole row, so a file delivered many times is neither sent
+    # whole to one task nor shuffled once per copy.
     return (checked.withColumn("valid", F.coalesce(F.col("shape_ok") & F.col("ts").isNotNull() & F.col("altitude").isNotNull(), F.lit(False)))
             .select(*keys[:3], "received_at",
                     (F.col("line_no") > HEADER_LINES).alias("is_data"), "valid",
@@ -133,7 +132,8 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
                     F.when(valid, F.get(f, 1).try_cast("double")).alias("lon"),
                     F.when(valid, F.col("altitude")).alias("altitude"),
                     F.when(valid, F.get(f, 4).try_cast("double")).alias("date_days"),
-                    F.when(valid, F.col("ts")).alias("date_time")))
+                    F.when(valid, F.col("ts")).alias("date_time"))
+            .distinct())
 
 
 def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
@@ -404,41 +404,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def write_ingest(spark: SparkSession, plan: IngestPlan, target: str) -> dict[str, str]:
-    """Write users, activities, track points and quarantined files under ``target``.
-
-    Refuses to load when ``target`` already holds any of the delivered users.
-    Points are clustered by activity and written in id order so Parquet
-    row-group statistics prune scans by activity.
-    """
-    paths = {name: f"{target}/{name}" for name in ("users", "activities", "trackpoints", "quarantine")}
-    files = plan.files.persist()
-    if path_exists(spark, paths["users"]):
-        existing = spark.read.parquet(paths["users"]).select(F.col("id").alias("user_id"))
-        clash = plan.users.join(existing, "user_id", "left_semi").limit(1).count()
-        if clash:
-            raise ValueError(f"target {target} already holds users of this delivery")
-    plan.users.select(F.col("user_id").alias("id"), "has_labels").write.mode("errorifexists").parquet(paths["users"])
-    acts = plan.activities.persist()
-    (acts.select(F.col("activity_id").alias("id"), "user_id", "transportation_mode", "start_date_time",
-                 "end_date_time", "file_path", F.col("n_points").cast("long"))
-     .write.mode("errorifexists").parquet(paths["activities"]))
-    (plan.points.select((F.col("activity_id") * POINT_ID_STRIDE + F.col("seq")).alias("id"), "activity_id",
-                        "lat", "lon", "altitude", "date_days", "date_time", "seq")
-     .repartition("activity_id").sortWithinPartitions("activity_id", "id")
-     .write.mode("errorifexists").parquet(paths["trackpoints"]))
-    quarantined_files(plan.files).write.mode("errorifexists").parquet(paths["quarantine"])
-    acts.unpersist()
-    files.unpersist()
-    return paths
-
-
-def read_ingested_points(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Point rows of a written ingest, joined back to their activities."""
-    acts = spark.read.parquet(paths["activities"])
-    pts = spark.read.parquet(paths["trackpoints"])
-    return pts.join(acts.select(F.col("id").alias("activity_id"), "user_id", "file_path", "start_date_time",
-                                "end_date_time", "transportation_mode"), "activity_id").select(
-        *INGESTED_POINT_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
 from trackwise.operators import classify, stays
-from trackwise.plans import ingest, merge, questions, store
+from trackwise.plans import ingest, loads, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
 from trackwise.sources.tables import read_delivery, read_store, read_table
@@ -299,8 +299,13 @@ def ingest_dataset(spark: SparkSession, root: str, target: str | None = None) ->
     ``target`` defaults to a fresh folder below ``spark.checkpoint.dir``.
     """
     target = target or new_work_dir(spark, "ingest")
-    paths = ingest.write_ingest(spark, ingest.plan_ingest(read_delivery(spark, root)), target)
-    return ingest.read_ingested_points(spark, paths)
+    loads.append_delivery(spark, read_delivery(spark, root), target)
+    return loads.read_loaded_points(spark, target)
+
+
+def append_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the delivery under ``root`` into ``target`` month by month; what each load added."""
+    return loads.append_monthly(spark, read_delivery(spark, root), target or new_work_dir(spark, "monthly-loads"))
 
 
 # Store maintenance.
@@ -363,8 +368,8 @@ def ingest_folder_tree(spark: SparkSession, dataset_root: str, target: str | Non
     """Ingest a raw delivery folder tree (``labeled_ids.txt`` and ``Data/``) into ``target``."""
     from trackwise.sources.files import read_delivery_tree
     target = target or new_work_dir(spark, "ingest")
-    paths = ingest.write_ingest(spark, ingest.plan_ingest(read_delivery_tree(spark, dataset_root)), target)
-    return ingest.read_ingested_points(spark, paths)
+    loads.append_delivery(spark, read_delivery_tree(spark, dataset_root), target)
+    return loads.read_loaded_points(spark, target)
 
 
 # Stops and implausible speeds.
