@@ -22,7 +22,8 @@ from trackwise.functions.timeutil import epoch_seconds
 from trackwise.operators.motion import point_steps
 
 STAY_SCHEMA = ("activity_id long, stay_no int, lat double, lon double, arrival_time timestamp_ntz, "
-               "leave_time timestamp_ntz, n_points long, duration_seconds long")
+               "leave_time timestamp_ntz, n_points long, duration_seconds long, start_lat double, start_lon double")
+LOOK_AHEAD = 64
 
 
 def _haversine_m(lat0: float, lon0: float, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -31,6 +32,21 @@ def _haversine_m(lat0: float, lon0: float, lat: np.ndarray, lon: np.ndarray) ->
     return 2.0 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
 
 
+def _stretch_end(lat: np.ndarray, lon: np.ndarray, start: int, dist_m: float) -> int:
+    """One past the last point of the unbroken stretch within ``dist_m`` of ``start``.
+
+    Looks ahead in steps that double, so the work follows the stretch's length
+    and not the rest of the track.
+    """
+    at, step = start + 1, LOOK_AHEAD
+    while at < len(lat):
+        beyond = np.flatnonzero(_haversine_m(lat[start], lon[start], lat[at:at + step], lon[at:at + step]) > dist_m)
+        if len(beyond):
+            return at + int(beyond[0])
+        at, step = at + step, 2 * step
+    return len(lat)
+
+
 def detect_stays(pdf: pd.DataFrame, dist_m: float, min_seconds: int) -> pd.DataFrame:
     """Stays of one activity's points (ordered by id) under the anchor rule."""
     pdf = pdf.sort_values("id", kind="stable")
@@ -39,26 +55,29 @@ def detect_stays(pdf: pd.DataFrame, dist_m: float, min_seconds: int) -> pd.DataF
     times = pdf["date_time"].to_numpy()
     n, i, out = len(pdf), 0, []
     while i < n:
-        d = _haversine_m(lat[i], lon[i], lat[i + 1:], lon[i + 1:])
-        beyond = np.nonzero(d > dist_m)[0]
-        j = i + 1 + (beyond[0] if len(beyond) else n - i - 1)
+        j = _stretch_end(lat, lon, i, dist_m)
         if j - 1 > i and secs[j - 1] - secs[i] >= min_seconds:
             out.append((int(pdf["activity_id"].iloc[0]), len(out), float(lat[i:j].mean()), float(lon[i:j].mean()),
-                        times[i], times[j - 1], j - i, int(secs[j - 1] - secs[i])))
+                        times[i], times[j - 1], j - i, int(secs[j - 1] - secs[i]), lat[i], lon[i]))
             i = j
         else:
             i += 1
     return pd.DataFrame(out, columns=["activity_id", "stay_no", "lat", "lon", "arrival_time", "leave_time",
-                                      "n_points", "duration_seconds"])
+                                      "n_points", "duration_seconds", "start_lat", "start_lon"])
 
 
-def stay_points(activities: DataFrame, trackpoints: DataFrame, dist_m: float = 200.0,
-                min_seconds: int = 1200) -> DataFrame:
-    """Stays of every activity with the activity's user and mode."""
+def activity_stays(trackpoints: DataFrame, dist_m: float = 200.0, min_seconds: int = 1200) -> DataFrame:
+    """Stays of every activity that has points, without the activity's user."""
     pts = trackpoints.select("id", "activity_id", "lat", "lon", "date_time",
                              epoch_seconds("date_time").alias("s"))
-    stays = pts.groupBy("activity_id").applyInPandas(
+    return pts.groupBy("activity_id").applyInPandas(
         lambda pdf: detect_stays(pdf, dist_m, min_seconds), STAY_SCHEMA)
+
+
+def stay_points(activities: DataFrame, trackpoints: DataFrame, dist_m: float = 200.0,
+                min_seconds: int = 1200) -> DataFrame:
+    """Stays of every activity with the activity's user and mode."""
+    stays = activity_stays(trackpoints, dist_m, min_seconds)
     owner = activities.select(F.col("id").alias("activity_id"), "user_id", "transportation_mode")
     return stays.join(owner, "activity_id").select(
         "user_id", "activity_id", "transportation_mode", F.col("stay_no").cast("int"), "lat", "lon",

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.operators import classify, stays
+from trackwise.operators import classify, places, routes, stays
 from trackwise.plans import ingest, loads, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
@@ -387,3 +387,22 @@ def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
 def mode_speed_profile(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return stays.mode_speed_profile(s.activities, s.trackpoints)
+
+
+# Places and routes that users have in common.
+
+def user_similarity(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return places.user_similarity(places.place_visits(s.activities, s.trackpoints))
+
+
+def interesting_places(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Scored places; the users' experience is written to ``target``."""
+    s = _store(spark, root)
+    scored, experience = places.interesting_places(places.place_visits(s.activities, s.trackpoints))
+    experience.write.parquet(f"{target or new_work_dir(spark, 'interesting-places')}/experience")
+    return scored
+
+
+def same_route_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return routes.same_route_pairs(_store(spark, root).trackpoints)
