@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from trackwise.functions.geo import ecef, haversine_m
 from trackwise.functions.timeutil import epoch_seconds
+from trackwise.session import ensure_checkpoint_dir
 
 SECONDS = 30
 METERS = 50.0
@@ -73,26 +74,30 @@ def _salted(home: DataFrame, probe: DataFrame, hot_key_rows: int) -> tuple[DataF
 
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
                       cell_m: float = 250.0, bucket_s: int = 120, owner_col: str = "user_id",
-                      flag_col: str | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                      flag_col: str | None = None, hot_key_rows: int = HOT_KEY_ROWS,
+                      probes: DataFrame | None = None) -> DataFrame:
     """Every unordered close pair of points with different owners.
 
+    With ``probes``, a table like ``points``, only pairs of one of those
+    (``a``) and one of ``points`` (``b``), whichever owner comes first.
+
     ``points`` needs ``id, lat, lon, date_time`` and the owner column.
-    Returns ``id_a, id_b, owner_a, owner_b, met_at`` with ``owner_a <
-    owner_b`` and ``met_at`` the later of the two times; with ``flag_col``
+    Returns ``id_a, id_b, owner_a, owner_b, met_at`` with (without
+    ``probes``) ``owner_a < owner_b`` and ``met_at`` the later of the two times; with ``flag_col``
     also ``<flag_col>_a`` and ``<flag_col>_b``.
     """
     flags = [flag_col] if flag_col else []
     x, y, z = ecef("lat", "lon")
-    base = points.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time", *flags,
-                         epoch_seconds("date_time").alias("s"),
-                         x.alias("x"), y.alias("y"), z.alias("z"))
+    placed = lambda table: table.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time", *flags,
+                                        epoch_seconds("date_time").alias("s"), x.alias("x"), y.alias("y"), z.alias("z"))
+    base = placed(points)
     home = base.select(
         "*", F.floor(F.col("s") / bucket_s).alias("kt"), F.floor(F.col("x") / cell_m).alias("kx"),
         F.floor(F.col("y") / cell_m).alias("ky"), F.floor(F.col("z") / cell_m).alias("kz"))
     # One metre of slack absorbs rounding in the Cartesian coordinates; the
     # exact test below decides.
     slack = meters + 1.0
-    probe = (base
+    probe = ((base if probes is None else placed(probes))
              .withColumn("kt", F.explode(F.sequence(F.floor((F.col("s") - seconds) / bucket_s).cast("long"),
                                                     F.floor((F.col("s") + seconds) / bucket_s).cast("long"))))
              .withColumn("kx", F.explode(_cells("x", slack, slack, cell_m)))
@@ -103,7 +108,7 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
     cond = ((F.col("p.kt") == F.col("q.kt")) & (F.col("p.kx") == F.col("q.kx"))
             & (F.col("p.ky") == F.col("q.ky")) & (F.col("p.kz") == F.col("q.kz"))
             & (F.col("p.salt") == F.col("q.salt"))
-            & (F.col("p.owner") < F.col("q.owner"))
+            & (F.col("p.owner") < F.col("q.owner") if probes is None else F.col("p.owner") != F.col("q.owner"))
             & (F.abs(F.col("p.s") - F.col("q.s")) <= seconds)
             & (haversine_m("p.lat", "p.lon", "q.lat", "q.lon") <= meters))
     return p.join(q, cond).select(
@@ -155,12 +160,35 @@ def met_users(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECO
     return activity_meetings(activities, trackpoints, seconds, meters).select("user_a", "user_b").distinct()
 
 
+def _crowded_users(owners: DataFrame, trackpoints: DataFrame, seconds: int, meters: float) -> DataFrame:
+    """Users who share a cell so small that any two points in it are close."""
+    side = meters * 0.57  # the diagonal of the cube is then just below ``meters``
+    place = F.struct(F.floor(epoch_seconds("date_time") / (seconds + 1)).alias("t"),
+                     *(F.floor(c / side).alias(a) for a, c in zip("xyz", ecef("lat", "lon"))))
+    seen = (trackpoints.select("activity_id", place.alias("place")).distinct().join(owners, "activity_id")
+            .select("place", "user_id").distinct())
+    shared = seen.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return seen.join(shared, "place", "left_semi").select("user_id").distinct()
+
+
 def close_users(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
                 meters: float = METERS) -> DataFrame:
-    """Users with a point close to a point of another user."""
-    user_pairs = met_users(activities, trackpoints, seconds, meters)
-    return (user_pairs.select(F.col("user_a").alias("user_id"))
-            .unionByName(user_pairs.select(F.col("user_b").alias("user_id"))).distinct())
+    """Users with a point close to a point of another user.
+
+    Crowds are settled without comparing their points: all users of a cell
+    small enough are close.  Only points of users who share no such cell are
+    compared with others, so the work grows with a crowd's size, not its square.
+    """
+    ensure_checkpoint_dir(trackpoints.sparkSession)
+    owners = activities.select(F.col("id").alias("activity_id"), "user_id")
+    crowded = _crowded_users(owners, trackpoints, seconds, meters).checkpoint()
+    points = trackpoints.select("id", "activity_id", "lat", "lon", "date_time")
+    rest = points.join(owners.join(crowded, "user_id", "left_anti"), "activity_id", "left_semi")
+    met = (close_point_pairs(points, seconds, meters, owner_col="activity_id", probes=rest)
+           .select("owner_a", "owner_b").distinct()
+           .join(owners.toDF("owner_a", "user_a"), "owner_a").join(owners.toDF("owner_b", "user_b"), "owner_b")
+           .where("user_a != user_b"))
+    return (met.select(F.explode(F.array("user_a", "user_b")).alias("user_id")).unionByName(crowded).distinct())
 
 
 def close_user_count(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,
