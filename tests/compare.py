@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["gps_user", "activity", "trackpoint", "user_folders", "labeled_ids", "label_lines",
-          "trajectory_lines"]
+          "trajectory_lines", "mixed_trackpoint"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

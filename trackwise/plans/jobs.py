@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.operators import classify, places, routes, stays
-from trackwise.plans import ingest, loads, merge, questions, store
+from trackwise.operators import classify, last_seen, mode_changes, places, routes, simplify, stays
+from trackwise.plans import ingest, label_points as training, loads, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
 from trackwise.sources.tables import read_delivery, read_store, read_table
@@ -406,3 +406,31 @@ def interesting_places(spark: SparkSession, root: str, target: str | None = None
 
 def same_route_pairs(spark: SparkSession, root: str) -> DataFrame:
     return routes.same_route_pairs(_store(spark, root).trackpoints)
+
+
+# Shapes, changes of mode and travel between recordings.
+
+def _written(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
+    rows.write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def simplify_tracks(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the thinned tracks to ``target`` and return them."""
+    thinned = simplify.simplify_tracks(read_table(spark, root, "trackpoint"))
+    return _written(spark, thinned, target or new_work_dir(spark, "simplified-tracks"))
+
+
+def mode_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between walking and riding in the recordings of trips made with several modes."""
+    return mode_changes.mode_change_points(read_table(spark, root, "mixed_trackpoint"))
+
+
+def unrecorded_moves(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return last_seen.unrecorded_moves(s.activities, s.trackpoints)
+
+
+def label_points(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the labelled points of the delivery under ``root`` to ``target`` and return them."""
+    return _written(spark, training.label_points(read_delivery(spark, root)), target or new_work_dir(spark, "labelled-points"))

@@ -54,6 +54,7 @@ TABLES = {
     "gps_user": GPS_USER,
     "activity": ACTIVITY,
     "trackpoint": TRACKPOINT,
+    "mixed_trackpoint": TRACKPOINT,
     "user_folders": USER_FOLDERS,
     "labeled_ids": LABELED_IDS,
     "label_lines": LABEL_LINES,
