@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import assert_same
+from trackwise.functions.timeutil import second_start
 from trackwise.operators import density, motion, quality, usage
 from trackwise.plans import ingest, jobs
 
@@ -28,3 +31,15 @@ def test_same_under_other_zone(spark, sf001, job, sql):
         assert_same(job(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_seconds_survive_daylight_saving_time(spark):
+    """New York's clocks have no 02:30 on this day, but a time without a zone does."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        time = dt.datetime(2008, 3, 9, 2, 30, 15)
+        rows = spark.createDataFrame([(time.replace(microsecond=250_001),), (time,), (None,)], "t timestamp_ntz")
+        assert [r[0] for r in rows.select(second_start("t")).collect()] == [time, time, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

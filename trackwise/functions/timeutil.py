@@ -28,6 +28,12 @@ def hour_start(ts) -> Column:
     return t - F.make_dt_interval(mins=F.minute(t), secs=F.date_part(F.lit("SECOND"), t))
 
 
+def second_start(ts) -> Column:
+    """A zone-less timestamp without its fraction of a second."""
+    t = _col(ts)
+    return t - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), t) - F.second(t))
+
+
 def seconds_between(start, end) -> Column:
     """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
     return epoch_seconds(end) - epoch_seconds(start)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackwise.functions.geo import haversine_km
 from trackwise.functions.timeutil import seconds_between
+from trackwise.session import ensure_checkpoint_dir
 
 
 def last_seen(moments: DataFrame, positions: DataFrame) -> DataFrame:
@@ -42,10 +43,11 @@ def last_seen(moments: DataFrame, positions: DataFrame) -> DataFrame:
 
 def unrecorded_moves(activities: DataFrame, trackpoints: DataFrame) -> DataFrame:
     """Per activity with points: where its user was last seen before it began, how long ago and how far away."""
+    ensure_checkpoint_dir(trackpoints.sparkSession)
     points = trackpoints.select("activity_id", "date_time", "id", "lat", "lon")
     owner = activities.select(F.col("id").alias("activity_id"), "user_id")
     begins = (points.groupBy("activity_id").agg(F.min(F.struct("date_time", "id", "lat", "lon")).alias("begin"))
-              .join(owner, "activity_id").withColumn("at", F.col("begin.date_time")))
+              .join(owner, "activity_id").withColumn("at", F.col("begin.date_time")).checkpoint())
     return last_seen(begins, points.join(owner, "activity_id")).select(
         "activity_id", "user_id", F.col("begin.id").alias("begin_id"), F.col("seen.id").alias("seen_id"),
         F.col("seen.date_time").alias("seen_at"), seconds_between("seen.date_time", "at").alias("away_seconds"),

@@ -74,7 +74,7 @@ def _salted(home: DataFrame, probe: DataFrame, hot_key_rows: int) -> tuple[DataF
 
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
                       cell_m: float = 250.0, bucket_s: int = 120, owner_col: str = "user_id",
-                      flag_col: str | None = None, hot_key_rows: int = HOT_KEY_ROWS,
+                      hot_key_rows: int = HOT_KEY_ROWS,
                       probes: DataFrame | None = None) -> DataFrame:
     """Every unordered close pair of points with different owners.
 
@@ -83,12 +83,10 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
 
     ``points`` needs ``id, lat, lon, date_time`` and the owner column.
     Returns ``id_a, id_b, owner_a, owner_b, met_at`` with (without
-    ``probes``) ``owner_a < owner_b`` and ``met_at`` the later of the two times; with ``flag_col``
-    also ``<flag_col>_a`` and ``<flag_col>_b``.
+    ``probes``) ``owner_a < owner_b`` and ``met_at`` the later of the two times.
     """
-    flags = [flag_col] if flag_col else []
     x, y, z = ecef("lat", "lon")
-    placed = lambda table: table.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time", *flags,
+    placed = lambda table: table.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time",
                                         epoch_seconds("date_time").alias("s"), x.alias("x"), y.alias("y"), z.alias("z"))
     base = placed(points)
     home = base.select(
@@ -114,8 +112,7 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
     return p.join(q, cond).select(
         F.col("p.id").alias("id_a"), F.col("q.id").alias("id_b"),
         F.col("p.owner").alias("owner_a"), F.col("q.owner").alias("owner_b"),
-        F.greatest(F.col("p.date_time"), F.col("q.date_time")).alias("met_at"),
-        *[F.col(f"{side}.{c}").alias(f"{c}_{suffix}") for c in flags for side, suffix in (("p", "a"), ("q", "b"))])
+        F.greatest(F.col("p.date_time"), F.col("q.date_time")).alias("met_at"))
 
 
 def activity_meetings(activities: DataFrame, trackpoints: DataFrame, seconds: int = SECONDS,

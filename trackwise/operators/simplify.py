@@ -8,8 +8,6 @@ points at most) is thinned in one call; Spark spreads the activities.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -67,4 +65,4 @@ def simplify_tracks(trackpoints: DataFrame, max_off_m: float = MAX_OFF_M) -> Dat
     play no part in the choice.
     """
     return (trackpoints.select("id", "activity_id", "lat", "lon", "altitude", "date_time")
-            .groupBy("activity_id").applyInPandas(partial(_simplify, max_off_m=max_off_m), SIMPLIFIED_SCHEMA))
+            .groupBy("activity_id").applyInPandas(lambda track: _simplify(track, max_off_m), SIMPLIFIED_SCHEMA))

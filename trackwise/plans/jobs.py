@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.operators import classify, last_seen, mode_changes, places, routes, simplify, stays
+from trackwise.operators import classify, last_seen, mode_changes, places, publish, routes, simplify, stays
 from trackwise.plans import ingest, label_points as training, loads, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
@@ -339,14 +339,11 @@ def write_points_by_day(spark: SparkSession, root: str, target: str | None = Non
 def jdbc_table_io(spark: SparkSession, root: str, url: str | None = None,
                   properties: dict[str, str] | None = None) -> DataFrame:
     """Round-trip the store over JDBC; defaults to an in-process embedded Derby database."""
-    text_type = "VARCHAR(64)"
     if url is None:
-        # Embedded in-memory Derby, visible only inside this process.  Spark
-        # binds NULL strings as CLOB for Derby, so text columns stay CLOBs.
+        # Embedded in-memory Derby, visible only inside this process.
         url = f"jdbc:derby:memory:trackwise-{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-        text_type = "STRING"
-    return jdbc.round_trip(spark, _store(spark, root), url, properties, text_type)
+    return jdbc.round_trip(spark, _store(spark, root), url, properties)
 
 
 def sql_query(spark: SparkSession, root: str, query: str = sql.POINTS_PER_MODE_SQL,
@@ -434,3 +431,9 @@ def unrecorded_moves(spark: SparkSession, root: str) -> DataFrame:
 def label_points(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the labelled points of the delivery under ``root`` to ``target`` and return them."""
     return _written(spark, training.label_points(read_delivery(spark, root)), target or new_work_dir(spark, "labelled-points"))
+
+
+def publish_trips(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the table of trips for outsiders to ``target`` and return it."""
+    s = _store(spark, root)
+    return _written(spark, publish.publish_trips(s.activities, s.trackpoints), target or new_work_dir(spark, "published-trips"))

@@ -145,6 +145,7 @@ class CloseEncountersStream(LandingJob):
 
     name = "close_encounters_stream"
     POINT_DDL = "id long, user_id string, lat double, lon double, date_time timestamp_ntz, day date"
+    PAIR_DDL = "user_a string, user_b string, first_met timestamp_ntz"
 
     def __init__(self, seconds: int = SECONDS, meters: float = METERS):
         self.seconds, self.meters = seconds, meters
@@ -162,16 +163,19 @@ class CloseEncountersStream(LandingJob):
                           .alias("day")).distinct()
         old = (read_output(batch.spark, batch.out, "points", self.POINT_DDL, before_batch=batch.batch_id)
                .join(days, "day", "left_semi").drop("batch_id", "attempt"))
-        both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-        pairs = close_point_pairs(both, self.seconds, self.meters, owner_col="user_id", flag_col="is_new")
-        found = (pairs.filter(F.col("is_new_a") | F.col("is_new_b"))
-                 .groupBy(F.col("owner_a").alias("user_a"), F.col("owner_b").alias("user_b"))
+        pairs = close_point_pairs(new.unionByName(old), self.seconds, self.meters, owner_col="user_id", probes=new)
+        found = (pairs.groupBy(F.least("owner_a", "owner_b").alias("user_a"), F.greatest("owner_a", "owner_b").alias("user_b"))
                  .agg(F.min("met_at").alias("first_met")))
+        # A pair is written again only if the batch shows that it met earlier.
+        known = (read_output(batch.spark, batch.out, "pairs", self.PAIR_DDL, before_batch=batch.batch_id)
+                 .groupBy("user_a", "user_b").agg(F.min("first_met").alias("known")))
+        found = (found.join(known, ["user_a", "user_b"], "left")
+                 .where("known IS NULL OR first_met < known").drop("known"))
         batch.write(found, "pairs")
         new.unpersist()
 
     def result(self, spark: SparkSession, out: str) -> DataFrame:
-        pairs = read_output(spark, out, "pairs", "user_a string, user_b string, first_met timestamp_ntz")
+        pairs = read_output(spark, out, "pairs", self.PAIR_DDL)
         return pairs.groupBy("user_a", "user_b").agg(F.min("first_met").alias("first_met"))
 
 
@@ -230,7 +234,7 @@ def _labels(spark: SparkSession, delivery_root: str) -> DataFrame:
 
 
 def ingest_trajectory_stream(spark: SparkSession, landing: str, delivery_root: str, out: str,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed files into ``out``; labels and folders come from ``delivery_root``."""
     d = read_delivery(spark, delivery_root)
     if not _exists(spark, f"{out}/users"):
@@ -241,33 +245,33 @@ def ingest_trajectory_stream(spark: SparkSession, landing: str, delivery_root: s
 
 
 def stream_invalid_activities(spark: SparkSession, landing: str, out: str,
-                              max_files_per_trigger: int = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     job = InvalidActivitiesStream()
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)
 
 
 def stream_daily_distance(spark: SparkSession, landing: str, delivery_root: str, out: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     job = DailyDistanceStream(_labels(spark, delivery_root))
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)
 
 
-def stream_last_position(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_last_position(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     job = LastPositionStream()
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)
 
 
 def stream_close_encounters(spark: SparkSession, landing: str, out: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     job = CloseEncountersStream()
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)
 
 
-def stream_hourly_arrivals(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, landing: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     job = HourlyArrivalsStream()
     run_landing_job(spark, job, landing, out, max_files_per_trigger)
     return job.result(spark, out)

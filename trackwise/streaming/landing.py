@@ -32,11 +32,12 @@ from trackwise import schema
 from trackwise.plans.ingest import classify_files, parse_trajectory_lines
 
 
-def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of landed trajectory lines (declared schema)."""
-    return (spark.readStream.schema(schema.TRAJECTORY_LINES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing))
+def landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of landed trajectory lines (declared schema), by default all that wait in one batch."""
+    reader = spark.readStream.schema(schema.TRAJECTORY_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
 
 
 def table_path(out: str, table: str) -> str:
@@ -161,7 +162,7 @@ class _Processor:
 
 
 def run_landing_job(spark: SparkSession, job: LandingJob, landing: str, out: str,
-                    max_files_per_trigger: int = 1, available_now: bool = True,
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
                     timeout_s: float | None = None):
     """Run ``job`` over the landing folder, keeping progress under ``out/_checkpoint``.
 
