@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from trackwise.operators import density, graph, motion, proximity, quality, usage
-from trackwise.operators import classify, last_seen, mode_changes, places, publish, routes, simplify, stays
+from trackwise.operators import classify, hubs, last_seen, mode_changes, places, publish, routes, simplify, stays, travel_time
 from trackwise.plans import ingest, label_points as training, loads, merge, questions, store
 from trackwise.sources import jdbc, sql
 from trackwise.session import new_work_dir
@@ -437,3 +437,12 @@ def publish_trips(spark: SparkSession, root: str, target: str | None = None) ->
     """Write the table of trips for outsiders to ``target`` and return it."""
     s = _store(spark, root)
     return _written(spark, publish.publish_trips(s.activities, s.trackpoints), target or new_work_dir(spark, "published-trips"))
+
+
+def trip_hubs(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return hubs.trip_hubs(s.activities, s.trackpoints)
+
+
+def travel_time_map(spark: SparkSession, root: str) -> DataFrame:
+    return travel_time.travel_time_map(read_table(spark, root, "trackpoint"))
