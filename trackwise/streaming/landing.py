@@ -141,8 +141,8 @@ class _Processor:
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        lines = batch_df.persist()
-        parsed_all = parse_trajectory_lines(lines)
+        # Parsing costs more than all that follows, so it runs once for the whole batch.
+        parsed_all = parse_trajectory_lines(batch_df).persist()
         files_all = classify_files(parsed_all).withColumn("bucket", _bucket()).persist()
         buckets = [r.bucket for r in files_all.select("bucket").distinct().collect()]
         seen = read_output(spark, self.out, "registry", REGISTRY_DDL, before_batch=batch_id,
@@ -153,12 +153,13 @@ class _Processor:
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         batch = Batch(spark, batch_id, attempt, self.out, parsed, files)
         self.job.process(batch)
-        write_batch(files.select("user_dir", "file_path", "status", _bucket().alias("bucket")), self.out,
+        # Rows of a bucket come together first: one small file a bucket, not one for each task and bucket.
+        write_batch(files.select("user_dir", "file_path", "status", _bucket().alias("bucket")).repartition("bucket"), self.out,
                     "registry", batch_id, attempt, partition_by=["bucket"])
         batch.write(spark.createDataFrame([(True,)], "done boolean"), "_commits")
         files.unpersist()
         files_all.unpersist()
-        lines.unpersist()
+        parsed_all.unpersist()
 
 
 def run_landing_job(spark: SparkSession, job: LandingJob, landing: str, out: str,
