@@ -72,6 +72,39 @@ def _salted(home: DataFrame, probe: DataFrame, hot_key_rows: int) -> tuple[DataF
     return home, probe
 
 
+def _at_home(points: DataFrame, cell_m: float, bucket_s: int) -> DataFrame:
+    """``points`` with the key of the time bucket and cell that each lies in."""
+    return points.select("*", F.floor(F.col("s") / bucket_s).alias("kt"),
+                         *(F.floor(F.col(c) / cell_m).alias(f"k{c}") for c in "xyz"))
+
+
+def _within_reach(points: DataFrame, seconds: int, slack: float, cell_m: float, bucket_s: int) -> DataFrame:
+    """``points`` once for each key that a close partner can lie in."""
+    reach = points.withColumn("kt", F.explode(F.sequence(F.floor((F.col("s") - seconds) / bucket_s).cast("long"),
+                                                         F.floor((F.col("s") + seconds) / bucket_s).cast("long"))))
+    for c in "xyz":
+        reach = reach.withColumn(f"k{c}", F.explode(_cells(c, slack, slack, cell_m)))
+    return reach
+
+
+# Wide keys take in 2 ** WIDE_BITS keys along each axis.
+WIDE_BITS = 2
+BROADCAST_SHARED_KEYS = 1_000_000
+
+
+def _shared_keys(home: DataFrame, reach: DataFrame) -> DataFrame | None:
+    """Hashes of the wide keys where different owners can meet; None if there are too many to broadcast.
+
+    An owner's many points at one key shrink to one row before anything is
+    shuffled.  Two keys with the same hash are at worst both kept.
+    """
+    ensure_checkpoint_dir(home.sparkSession)
+    at = F.xxhash64(*_KEYS).alias("at")
+    shared = (home.select(at, "owner").union(reach.select(at, "owner")).distinct()
+              .groupBy("at").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("at").checkpoint())
+    return shared if shared.count() <= BROADCAST_SHARED_KEYS else None
+
+
 def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float = METERS,
                       cell_m: float = 250.0, bucket_s: int = 120, owner_col: str = "user_id",
                       hot_key_rows: int = HOT_KEY_ROWS,
@@ -89,18 +122,27 @@ def close_point_pairs(points: DataFrame, seconds: int = SECONDS, meters: float =
     placed = lambda table: table.select("id", F.col(owner_col).alias("owner"), "lat", "lon", "date_time",
                                         epoch_seconds("date_time").alias("s"), x.alias("x"), y.alias("y"), z.alias("z"))
     base = placed(points)
-    home = base.select(
-        "*", F.floor(F.col("s") / bucket_s).alias("kt"), F.floor(F.col("x") / cell_m).alias("kx"),
-        F.floor(F.col("y") / cell_m).alias("ky"), F.floor(F.col("z") / cell_m).alias("kz"))
+    probed = base if probes is None else placed(probes)
     # One metre of slack absorbs rounding in the Cartesian coordinates; the
     # exact test below decides.
     slack = meters + 1.0
-    probe = ((base if probes is None else placed(probes))
-             .withColumn("kt", F.explode(F.sequence(F.floor((F.col("s") - seconds) / bucket_s).cast("long"),
-                                                    F.floor((F.col("s") + seconds) / bucket_s).cast("long"))))
-             .withColumn("kx", F.explode(_cells("x", slack, slack, cell_m)))
-             .withColumn("ky", F.explode(_cells("y", slack, slack, cell_m)))
-             .withColumn("kz", F.explode(_cells("z", slack, slack, cell_m))))
+    near = lambda table: _within_reach(table, seconds, slack, cell_m, bucket_s)
+    # Most points have nobody else near them and are left out under wide keys,
+    # of which a point reaches few.
+    wide = cell_m * 2 ** WIDE_BITS, bucket_s * 2 ** WIDE_BITS
+    wide_home, wide_reach = _at_home(base, *wide), _within_reach(probed, seconds, slack, *wide)
+    shared = _shared_keys(wide_home, wide_reach)
+    if shared is None:
+        home, probe = _at_home(base, cell_m, bucket_s), near(probed)
+    else:
+        at = F.xxhash64(*_KEYS)
+        wide_home, wide_reach = (side.withColumn("at", at).join(F.broadcast(shared), "at", "left_semi")
+                                 for side in (wide_home, wide_reach))
+        home = _at_home(wide_home.drop("at", *_KEYS), cell_m, bucket_s)
+        # Each key within reach lies under one wide key, so it stays once.
+        under = F.struct(*(F.shiftright(k, WIDE_BITS) for k in _KEYS))
+        probe = (near(wide_reach.withColumn("wide", F.struct(*_KEYS)).drop("at", *_KEYS))
+                 .where(under == F.col("wide")).drop("wide"))
     home, probe = _salted(home, probe, hot_key_rows)
     p, q = probe.alias("p"), home.alias("q")
     cond = ((F.col("p.kt") == F.col("q.kt")) & (F.col("p.kx") == F.col("q.kx"))

@@ -151,10 +151,12 @@ class CloseEncountersStream(LandingJob):
         self.seconds, self.meters = seconds, meters
 
     def process(self, batch: Batch) -> None:
-        new = (_kept_points(batch)
-               .groupBy(F.col("user_dir").alias("user_id"), "date_time", "lat", "lon")
+        # A user's points of one hour stay together, so that they shrink to a few places where they lie.
+        new = (_kept_points(batch).withColumn("hour", hour_start("date_time")).repartition("user_dir", "hour")
+               .groupBy("user_dir", "hour", "date_time", "lat", "lon")
                .agg(F.min(F.xxhash64("user_dir", "file_path", "line_no")).alias("id"))
-               .withColumn("day", F.to_date("date_time"))).persist()
+               .select("id", F.col("user_dir").alias("user_id"), "lat", "lon", "date_time",
+                       F.to_date("date_time").alias("day"))).persist()
         # One file per day of the batch keeps later batches' day lookups cheap.
         new.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(batch.path("points"))
         # Earlier points can only meet this batch's points on the same or an
