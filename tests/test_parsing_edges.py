@@ -47,3 +47,11 @@ def test_user_folder_below_another_data_folder(spark, tmp_path):
     lines = read_delivery_tree(spark, os.fspath(root)).trajectory_lines
     assert {(r.user_dir, r.file_path, r.line) for r in lines.collect()} == {
         ("007", "Trajectory/x.plt", "one"), ("007", "Trajectory/x.plt", "two")}
+
+
+def test_files_come_with_their_number_of_lines(spark):
+    """The file below is made up for this test; its last line was delivered twice."""
+    at = dt.datetime(2024, 5, 1)
+    rows = [("u", "a.plt", n, "header", at) for n in range(1, 7)] + [("u", "a.plt", 7, "1,2,0,3,4.5,2024-05-01,08:00:00", at)] * 2
+    lines = spark.createDataFrame(rows, "user_dir string, file_path string, line_no int, line string, received_at timestamp_ntz")
+    assert ingest.classify_files(ingest.parse_trajectory_lines(lines)).select("line_count", "n_data_lines").collect() == [(7, 1)]

@@ -140,7 +140,7 @@ def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame
     """One row per (user_dir, file_path) with its data-line count and status.
 
     Columns: ``user_dir, file_path, n_data_lines, status, first_bad_line,
-    first_point_time, last_point_time, received_at``.
+    first_point_time, last_point_time, received_at, line_count``.
     """
     data = F.col("is_data")
     facts = parsed.groupBy("user_dir", "file_path").agg(
@@ -148,7 +148,8 @@ def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame
         F.min(F.when(data & ~F.col("valid"), F.col("line_no"))).alias("bad_line"),
         F.min_by(F.when(data, F.col("date_time")), F.when(data, F.col("line_no"))).alias("first_point_time"),
         F.max_by(F.when(data, F.col("date_time")), F.when(data, F.col("line_no"))).alias("last_point_time"),
-        F.max("received_at").alias("received_at"))
+        F.max("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("line_count"))
     status = (F.when(~F.col("file_path").endswith("plt"), "not_plt")
               .when(F.col("n_data_lines") > max_points, "too_many_points")
               .when(F.col("n_data_lines") == 0, "no_points")
@@ -157,7 +158,7 @@ def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame
     return facts.select(
         "user_dir", "file_path", "n_data_lines", status.alias("status"),
         F.when(status == "bad_line", F.col("bad_line")).cast("int").alias("first_bad_line"),
-        "first_point_time", "last_point_time", "received_at")
+        "first_point_time", "last_point_time", "received_at", "line_count")
 
 
 VALIDATE_TRAJECTORY_FILES_SQL = r"""

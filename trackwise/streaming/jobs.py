@@ -213,12 +213,10 @@ class HourlyArrivalsStream(LandingJob):
         batch.write(totals, "closed")
 
     def process(self, batch: Batch) -> None:
-        lines = batch.parsed.groupBy("user_dir", "file_path").agg(F.count(F.lit(1)).alias("n_lines"))
         late = ((F.col("status") == "kept")
                 & (seconds_between("last_point_time", "received_at") > self.late_seconds))
-        files = batch.files.join(lines, ["user_dir", "file_path"], "left").select(
-            hour_start("received_at").alias("hour"), "received_at",
-            F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(late, F.lit(False)).alias("late"))
+        files = batch.files.select(hour_start("received_at").alias("hour"), "received_at", F.col("line_count").alias("n_lines"),
+                                   F.coalesce(late, F.lit(False)).alias("late"))
         delta = files.groupBy("hour").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_lines").alias("n_lines"),
                                           F.count_if("late").alias("n_late"),
                                           F.max("received_at").alias("max_received"))

@@ -113,7 +113,7 @@ class Batch:
     batch_id: int
     attempt: str
     out: str
-    parsed: DataFrame       # de-duplicated, parsed lines of the batch's new files
+    parsed: DataFrame       # de-duplicated, parsed lines of all its files, also of those seen before
     files: DataFrame        # the batch's new files with their status
 
     def write(self, df: DataFrame, table: str) -> None:
@@ -142,14 +142,13 @@ class _Processor:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         # Parsing costs more than all that follows, so it runs once for the whole batch.
-        parsed_all = parse_trajectory_lines(batch_df).persist()
-        files_all = classify_files(parsed_all).withColumn("bucket", _bucket()).persist()
+        parsed = parse_trajectory_lines(batch_df).persist()
+        files_all = classify_files(parsed).withColumn("bucket", _bucket()).persist()
         buckets = [r.bucket for r in files_all.select("bucket").distinct().collect()]
         seen = read_output(spark, self.out, "registry", REGISTRY_DDL, before_batch=batch_id,
                            where=F.col("bucket").isin(buckets))
         files = files_all.join(seen.select("user_dir", "file_path", "bucket"),
                                ["user_dir", "file_path", "bucket"], "left_anti").drop("bucket").persist()
-        parsed = parsed_all.join(files.select("user_dir", "file_path"), ["user_dir", "file_path"], "left_semi")
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         batch = Batch(spark, batch_id, attempt, self.out, parsed, files)
         self.job.process(batch)
@@ -159,7 +158,7 @@ class _Processor:
         batch.write(spark.createDataFrame([(True,)], "done boolean"), "_commits")
         files.unpersist()
         files_all.unpersist()
-        parsed_all.unpersist()
+        parsed.unpersist()
 
 
 def run_landing_job(spark: SparkSession, job: LandingJob, landing: str, out: str,
