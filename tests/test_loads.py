@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import data_dir
 from trackwise.plans import ingest, loads
-from trackwise.sources.tables import read_delivery
+from trackwise.sources.tables import Delivery, read_delivery
 
 
 @pytest.fixture
@@ -55,3 +57,15 @@ def test_stopped_load_can_be_repeated(spark, target, monkeypatch, stop_at):
     assert loads.read_loaded(spark, target, "activities").agg(F.sum("n_points")).first()[0] == loads.read_loaded_points(spark, target).count()
     with pytest.raises(loads.AlreadyLoaded):
         loads.append_delivery(spark, delivery, target)
+
+
+def test_a_large_month_is_read_by_several_tasks(spark):
+    # Hashes stand in for lines: they are made up for the test and do not compress.
+    lines = spark.range(300_000).selectExpr("'u' AS user_dir", "'a.plt' AS file_path", "CAST(id + 1 AS INT) AS line_no",
+                                            "sha2(CAST(id AS STRING), 256) AS line", "TIMESTAMP_NTZ '2020-01-05 00:00:00' AS received_at")
+    delivery = Delivery(spark.createDataFrame([("u",)], "user_dir string"), spark.createDataFrame([], "line string"),
+                        spark.createDataFrame([], "user_dir string, line_no int, line string"), lines)
+    [(_, month)] = loads.monthly_deliveries(spark, delivery)
+    files = [pq.ParquetFile(urlparse(f).path).metadata for f in month.trajectory_lines.inputFiles()]
+    sizes = [m.row_group(i).total_byte_size for m in files for i in range(m.num_row_groups)]
+    assert sum(sizes) > 16 << 20 and max(sizes) < 12 << 20

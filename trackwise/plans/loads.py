@@ -23,6 +23,9 @@ from trackwise.sources.tables import Delivery
 
 LOAD_SCHEMA = ("load string, delivery_month date, n_users long, n_activities long, n_points long, n_skipped long, "
                "n_quarantined long, last_activity_id long")
+# A row group is read by one task.  Groups of this size let a load of one month
+# use all cores; the usual 128 MB would hold over a million lines.
+ROW_GROUP_BYTES = 8 << 20
 REPORT_COLUMNS = ("delivery_month", "n_users", "n_activities", "n_points", "n_skipped", "n_quarantined")
 
 
@@ -113,7 +116,7 @@ def monthly_deliveries(spark: SparkSession, delivery: Delivery) -> list[tuple[dt
     work = new_work_dir(spark, "monthly-deliveries")
     for name in ("trajectory_lines", "label_lines", "user_folders"):
         (getattr(delivery, name).join(months, "user_dir").hint("rebalance", "delivery_month")
-         .write.partitionBy("delivery_month").parquet(f"{work}/{name}"))
+         .write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy("delivery_month").parquet(f"{work}/{name}"))
 
     def part(name: str, month: dt.date) -> DataFrame:
         rows = getattr(delivery, name)
