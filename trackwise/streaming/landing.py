@@ -142,7 +142,8 @@ class _Processor:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         # Parsing costs more than all that follows, so it runs once for the whole batch.
-        parsed = parse_trajectory_lines(batch_df).persist()
+        # A file's lines stay in one partition, so that jobs group, join and order them without another shuffle.
+        parsed = parse_trajectory_lines(batch_df).repartition("user_dir", "file_path").persist()
         files_all = classify_files(parsed).withColumn("bucket", _bucket()).persist()
         buckets = [r.bucket for r in files_all.select("bucket").distinct().collect()]
         seen = read_output(spark, self.out, "registry", REGISTRY_DDL, before_batch=batch_id,
