@@ -28,6 +28,17 @@ def test_an_altitude_beyond_int_rejects_its_file_only(spark):
     assert parsed.where("valid").first().altitude == 413
 
 
+def test_one_pattern_checks_a_whole_line(spark):
+    """The lines are made up for this test; the first three are valid."""
+    point = "{},2.5,0,400,39000.5,2023-05-14,08:15:00{}"
+    texts = [point.format(*p) for p in ((" 1.5 ", ""), ("1.", "\r"), ("-.5e1", ""), ("1.5", "\r\r"), ("NaN", ""), ("1.5", ",x"), ("", ""))]
+    lines = spark.createDataFrame([("001", "a.plt", n, text, None) for n, text in enumerate(texts, 7)],
+                                  "user_dir string, file_path string, line_no int, line string, received_at timestamp_ntz")
+    parsed = ingest.parse_trajectory_lines(lines)
+    assert [r.lat for r in parsed.orderBy("line_no").collect()] == [1.5, 1.0, -5.0, None, None, None, None]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().upper().count("RLIKE(") == 1
+
+
 def test_hours_do_not_pass_through_the_session_zone(spark):
     """02:30 does not exist in New York on the day its clocks go forward."""
     zone = spark.conf.get("spark.sql.session.timeZone")

@@ -42,10 +42,12 @@ POINT_ID_STRIDE = 1 << 32
 INGESTED_POINT_COLUMNS = ["user_id", "file_path", "seq", "activity_id", "lat", "lon", "altitude", "date_days",
                           "date_time", "start_date_time", "end_date_time", "transportation_mode"]
 
-_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+# A whole data line: seven fields, numbers in fields 1, 2, 4 and 5, a date, a time, and at most one carriage return.
+# White space may surround a number, and one Unicode line end may follow it.
+_FIELD = r"\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*[\x{85}\x{2028}\x{2029}]?"
+_DATA_LINE = (f"^{_FIELD},{_FIELD},[^,]*,{_FIELD},{_FIELD}," r"[0-9]{4}-[0-9]{2}-[0-9]{2},[0-9]{2}:[0-9]{2}:[0-9]{2}\r?\z")
 
 
 def strip_one_cr(col) -> F.Column:
@@ -107,33 +109,26 @@ def parse_trajectory_lines(trajectory_lines: DataFrame) -> DataFrame:
     ``lon``, ``altitude`` (rounded half away from zero), ``date_days`` and
     ``date_time``.
     """
-    # Three projections so the split and the checks are each evaluated once
-    # per line, instead of being repeated inside every typed field.
+    # One pattern checks the whole line, and only lines that fit it are split.  Separate
+    # projections keep the split from being repeated inside every typed field.
     keys = ["user_dir", "file_path", "line_no", "received_at"]
-    split = trajectory_lines.select(*keys, F.split(strip_one_cr(F.col("line")), ",", -1).alias("f"))
-    f = F.col("f")
-    checked = split.select(
-        *keys, "f",
-        ((F.size(f) == 7) & F.get(f, 0).rlike(_NUMBER) & F.get(f, 1).rlike(_NUMBER)
-         & F.get(f, 3).rlike(_NUMBER) & F.get(f, 4).rlike(_NUMBER)
-         & F.get(f, 5).rlike(_DATE) & F.get(f, 6).rlike(_TIME)).alias("shape_ok"),
+    line, f = F.col("line"), F.col("f")
+    split = trajectory_lines.select(*keys, F.when(line.rlike(_DATA_LINE), F.split(line, ",", -1)).alias("f"))
+    typed = split.select(
+        *keys, F.get(f, 0).try_cast("double").alias("lat"), F.get(f, 1).try_cast("double").alias("lon"),
         F.round(F.get(f, 3).try_cast("double"), 0).try_cast("int").alias("altitude"),
-        F.concat(F.get(f, 5), F.lit(" "), F.get(f, 6)).try_cast("timestamp_ntz").alias("ts"))
-    valid = F.col("valid")
+        F.get(f, 4).try_cast("double").alias("date_days"),
+        F.concat(F.get(f, 5), F.lit(" "), F.substring(F.get(f, 6), 1, 8)).try_cast("timestamp_ntz").alias("date_time"))
+    fields = ["lat", "lon", "altitude", "date_days", "date_time"]
+    valid = F.col("date_time").isNotNull() & F.col("altitude").isNotNull()
     # Repeated rows are exact copies, so a plain distinct removes them.  It works
     # on parsed rows, which are short whatever the line was.  Its map-side
     # partial aggregation collapses copies before the shuffle, and the shuffle is
     # keyed by the whole row, so a file delivered many times is neither sent
     # whole to one task nor shuffled once per copy.
-    return (checked.withColumn("valid", F.coalesce(F.col("shape_ok") & F.col("ts").isNotNull() & F.col("altitude").isNotNull(), F.lit(False)))
-            .select(*keys[:3], "received_at",
-                    (F.col("line_no") > HEADER_LINES).alias("is_data"), "valid",
-                    F.when(valid, F.get(f, 0).try_cast("double")).alias("lat"),
-                    F.when(valid, F.get(f, 1).try_cast("double")).alias("lon"),
-                    F.when(valid, F.col("altitude")).alias("altitude"),
-                    F.when(valid, F.get(f, 4).try_cast("double")).alias("date_days"),
-                    F.when(valid, F.col("ts")).alias("date_time"))
-            .distinct())
+    rows = typed.select(*keys, *[F.when(valid, F.col(c)).alias(c) for c in fields]).distinct()
+    return rows.select(*keys, (F.col("line_no") > HEADER_LINES).alias("is_data"),
+                       F.col("date_time").isNotNull().alias("valid"), *fields)
 
 
 def classify_files(parsed: DataFrame, max_points: int = MAX_POINTS) -> DataFrame:
